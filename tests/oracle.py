@@ -9,9 +9,9 @@ from pathlib import Path
 
 import duckdb
 
-from metalog.plans.reference import SQL_DIR, sql_text as reference_sql
-TABLES = ("db_sources", "info_schemata", "info_tables", "info_columns", "catalog_snapshot", "import_scopes")
+from metalog.plans.reference import sql_text as reference_sql
 
+TABLES = ("db_sources", "info_schemata", "info_tables", "info_columns", "catalog_snapshot", "import_scopes")
 
 
 def _norm(value):
