@@ -38,22 +38,31 @@ def join_dimension(
     dim: DataFrame,
     on: str | list[str],
     how: str = "inner",
-    max_rows: int | None = None,
+    small: bool | None = None,
 ) -> DataFrame:
-    """Join ``fact`` to ``dim``, broadcasting ``dim`` only if its row count is proven small."""
-    if fits_broadcast(dim, max_rows):
+    """Join ``fact`` to ``dim``, broadcasting ``dim`` only if its row count is proven small.
+
+    ``small`` passes a proof already made, for instance by counting the base
+    table ``dim`` was filtered, projected or de-duplicated from (such steps
+    never add rows); when omitted, ``dim`` itself is counted.
+    """
+    if small is None:
+        small = fits_broadcast(dim)
+    if small:
         dim = F.broadcast(dim)
     return fact.join(dim, on, how)
 
 
 def prefilter_by_dimension(
-    fact: DataFrame, dim: DataFrame, on: str | list[str], max_rows: int | None = None
+    fact: DataFrame, dim: DataFrame, on: str | list[str], small: bool | None = None
 ) -> DataFrame:
     """Semi-join ``fact`` to ``dim`` only when it costs no shuffle of ``fact``.
 
     Used to shed rows early when a later join enforces the same condition
     anyway; beyond the cap it returns ``fact`` unchanged.
     """
-    if fits_broadcast(dim, max_rows):
+    if small is None:
+        small = fits_broadcast(dim)
+    if small:
         return fact.join(F.broadcast(dim), on, "left_semi")
     return fact

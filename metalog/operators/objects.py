@@ -40,7 +40,10 @@ def registered_user_schemas(
 ) -> DataFrame:
     """scan_schemas restricted to sources present in the registry."""
     ids_only = ext.sources.select("source_id")
-    return join_dimension(scan_schemas(ext.schemata, profile), ids_only, "source_id", "left_semi")
+    return join_dimension(
+        scan_schemas(ext.schemata, profile), ids_only, "source_id", "left_semi",
+        small=ext.fits_broadcast("sources"),
+    )
 
 
 def relation_objects(
@@ -53,12 +56,17 @@ def relation_objects(
         user_schemas = registered_user_schemas(ext, profile)
     schema_keys = user_schemas.select("source_id", F.col("schema_name").alias("table_schema"))
     relations = rel.exported_relation_rows(ext.tables)
-    relations = join_dimension(relations, schema_keys, ["source_id", "table_schema"], "left_semi")
+    schemas_small = ext.fits_broadcast("schemata")
+    relations = join_dimension(
+        relations, schema_keys, ["source_id", "table_schema"], "left_semi", small=schemas_small
+    )
     relations = rel.distinct_by_triple(relations, "kind")
     columns = ext.columns.select(*rel.TRIPLE, *rel.COLUMN_PARTS)
     # Sheds column rows of system schemas and unknown sources before the shuffle;
     # the join to ``relations`` below enforces the same condition either way.
-    columns = prefilter_by_dimension(columns, schema_keys, ["source_id", "table_schema"])
+    columns = prefilter_by_dimension(
+        columns, schema_keys, ["source_id", "table_schema"], small=schemas_small
+    )
     joined = relations.join(rel.column_sets(columns), rel.TRIPLE, "inner")
     return joined.select(
         *rel.TRIPLE,
@@ -97,14 +105,18 @@ def catalog_objects(
     if "schema" in kinds or wants_relations:
         user_schemas = registered_user_schemas(ext, profile)
     if "schema" in kinds:
-        parts.append(join_dimension(user_schemas, attrs, "source_id").select(
+        parts.append(join_dimension(
+            user_schemas, attrs, "source_id", small=ext.fits_broadcast("sources")
+        ).select(
             F.lit("schema").alias("kind"), *TARGET, "host", "source_id", "database",
             "schema_name", null_str.alias("table_name"), null_fields.alias("fields"),
         ))
     if wants_relations:
         relations = relation_objects(ext, profile, user_schemas)
         relations = relations.where(F.col("kind").isin(*kinds))
-        relations = join_dimension(relations, attrs, "source_id").select(
+        relations = join_dimension(
+            relations, attrs, "source_id", small=ext.fits_broadcast("sources")
+        ).select(
             "kind", *TARGET, "host", "source_id", "database",
             F.col("table_schema").alias("schema_name"), "table_name", "fields",
         )

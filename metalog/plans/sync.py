@@ -48,7 +48,8 @@ def _stored(spark: SparkSession, base_dir: str) -> snap.LoadedSnapshot:
 def _synced(spark: SparkSession, base_dir: str, scope_id: int) -> DataFrame:
     scope = load_scope(spark, base_dir, scope_id)
     incoming = sync.check_scope(_export(spark, base_dir), scope).where("in_scope")
-    return sync.sync_entries(incoming.select("name", "item"), _stored(spark, base_dir).items, scope)
+    stored = snap.named_lines(read_table(spark, base_dir, "catalog_snapshot"))
+    return sync.sync_entries(incoming.select("name", "item"), stored, scope)
 
 
 def check_import_scope(spark: SparkSession, base_dir: str, scope_id: int = 1) -> DataFrame:

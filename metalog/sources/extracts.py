@@ -7,7 +7,7 @@ and lets Parquet prune columns and push filters down to the scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +32,16 @@ class Extracts:
     schemata: DataFrame
     tables: DataFrame
     columns: DataFrame
+    _fits: dict = field(default_factory=dict, compare=False, repr=False)
+
+    def fits_broadcast(self, table: str) -> bool:
+        """Whether extract ``table`` (and so anything filtered or de-duplicated from it)
+        is small enough to broadcast; counted once per Extracts."""
+        from metalog.operators.joins import fits_broadcast
+
+        if table not in self._fits:
+            self._fits[table] = fits_broadcast(getattr(self, table))
+        return self._fits[table]
 
 
 def load_extracts(spark: SparkSession, base_dir: str) -> Extracts:

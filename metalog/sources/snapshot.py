@@ -39,56 +39,72 @@ def _get(v: Column, path: str, type_: str) -> Column:
     return F.try_variant_get(v, path, type_)
 
 
-def _reason(value: Column, v: Column, name_type: Column) -> Column:
+def _reason(value: Column, v: Column) -> Column:
+    """Why a parsed line is unusable, or NULL when it is a usable item."""
+    name = _get(v, "$.entry.name", "variant")
     return (
         F.when(F.trim(value) == "", F.lit("empty_line"))
         .when(v.isNull(), F.lit("unparsable_json"))
-        .when(~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not_an_object"))
-        .when(name_type.isNull() | (name_type != "STRING"), F.lit("missing_entry_name"))
-        .when(_get(v, "$.entry.name", "string") == "", F.lit("missing_entry_name"))
+        .when(~F.ltrim(value).startswith("{"), F.lit("not_an_object"))
+        .when(name.isNull() | ~F.to_json(name).startswith('"'), F.lit("missing_entry_name"))
+        .when(F.to_json(name) == '""', F.lit("missing_entry_name"))
     )
 
 
+def parsed_lines(snapshot: DataFrame) -> DataFrame:
+    """Each line with its VARIANT parse ``v`` (NULL when unreadable) and ``reason``.
+
+    The parse is its own projection so later extractions reuse it instead of
+    parsing the line again for every field.
+    """
+    parsed = snapshot.select(
+        "file_path", "line_number", "value", F.try_parse_json(F.col("value")).alias("v")
+    )
+    return parsed.select("*", _reason(F.col("value"), F.col("v")).alias("reason"))
+
+
+def item_columns(v: Column) -> list[Column]:
+    """The loaded item's columns, extracted from its parse ``v``."""
+    mask_array = _get(v, "$.update_mask", "array<string>")
+    mask_text = _get(v, "$.update_mask", "string")
+    aspects = _get(v, "$.entry.aspects", "map<string, variant>")
+    empty = F.array().cast("array<string>")
+    return [
+        _get(v, "$.entry.name", "string").alias("name"),
+        _get(v, "$.entry.entry_type", "string").alias("entry_type"),
+        _get(v, "$.entry.parent_entry", "string").alias("parent_entry"),
+        _get(v, "$.entry.fully_qualified_name", "string").alias("fully_qualified_name"),
+        F.coalesce(_get(v, "$.aspect_keys", "array<string>"), empty).alias("aspect_keys"),
+        F.coalesce(
+            mask_array, F.when(mask_text.isNotNull(), F.array(mask_text)), F.array(F.lit("aspects"))
+        ).alias("update_mask"),
+        F.coalesce(F.array_sort(F.map_keys(aspects)), empty).alias("aspect_types"),
+        _get(v, "$.entry.entry_source", ENTRY_SOURCE_TYPE).alias("entry_source"),
+        F.coalesce(aspects, F.create_map().cast("map<string, variant>")).alias("aspects"),
+    ]
+
+
+def named_lines(snapshot: DataFrame) -> DataFrame:
+    """(name, value) of every readable item line, copies kept; for jobs that group by name."""
+    checked = parsed_lines(snapshot).where(F.col("reason").isNull())
+    return checked.select(_get(F.col("v"), "$.entry.name", "string").alias("name"), "value")
+
+
 def load_snapshot(snapshot: DataFrame) -> LoadedSnapshot:
     """Parse stored item lines; see the module docstring for the rules.
 
     ``items`` carries the ``LOADED_COLUMNS`` plus ``value`` (the line),
     ``entry_source`` and ``aspects`` (``map<string, variant>``) for syncing.
+    Lines equal in value count once; the de-duplication runs on the raw text
+    before anything else is extracted.
     """
-    v = F.try_parse_json(F.col("value"))
-    parsed = snapshot.select("file_path", "line_number", "value", v.alias("v"))
-    name_type = F.schema_of_variant(_get(F.col("v"), "$.entry.name", "variant"))
-    checked = parsed.select("*", _reason(F.col("value"), F.col("v"), name_type).alias("reason"))
-
+    checked = parsed_lines(snapshot)
     quarantine = checked.where(F.col("reason").isNotNull()).select(
         "file_path", "line_number", "value", "reason"
     )
-
-    good = checked.where(F.col("reason").isNull()).select("value", "v").dropDuplicates(["value"])
-    vv = F.col("v")
-    mask_array = _get(vv, "$.update_mask", "array<string>")
-    mask_text = _get(vv, "$.update_mask", "string")
-    aspects = _get(vv, "$.entry.aspects", "map<string, variant>")
-    items = good.select(
-        _get(vv, "$.entry.name", "string").alias("name"),
-        _get(vv, "$.entry.entry_type", "string").alias("entry_type"),
-        _get(vv, "$.entry.parent_entry", "string").alias("parent_entry"),
-        _get(vv, "$.entry.fully_qualified_name", "string").alias("fully_qualified_name"),
-        F.coalesce(_get(vv, "$.aspect_keys", "array<string>"), F.array().cast("array<string>")).alias(
-            "aspect_keys"
-        ),
-        F.coalesce(
-            mask_array,
-            F.when(mask_text.isNotNull(), F.array(mask_text)),
-            F.array(F.lit("aspects")),
-        ).alias("update_mask"),
-        F.coalesce(F.array_sort(F.map_keys(aspects)), F.array().cast("array<string>")).alias(
-            "aspect_types"
-        ),
-        _get(vv, "$.entry.entry_source", ENTRY_SOURCE_TYPE).alias("entry_source"),
-        F.coalesce(aspects, F.create_map().cast("map<string, variant>")).alias("aspects"),
-        F.col("value"),
-    )
+    good = checked.where(F.col("reason").isNull()).select("value").dropDuplicates(["value"])
+    reparsed = good.select("value", F.try_parse_json(F.col("value")).alias("v"))
+    items = reparsed.select(*item_columns(F.col("v")), "value")
     return LoadedSnapshot(items=items, quarantine=quarantine)
 
 
