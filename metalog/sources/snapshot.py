@@ -39,28 +39,38 @@ def _get(v: Column, path: str, type_: str) -> Column:
     return F.try_variant_get(v, path, type_)
 
 
+def is_item(v: Column) -> Column:
+    """True when the parse ``v`` is an object whose entry.name is a non-empty JSON string.
+
+    Written as one expression over ``v`` on purpose: the optimizer copies a
+    filter's inputs into the filter, and a single reference keeps each line
+    parsed once there rather than once per test.
+    """
+    name_json = F.to_json(_get(v, "$.entry.name", "variant"))
+    return F.coalesce(name_json.rlike(r'^".+"$'), F.lit(False))
+
+
 def _reason(value: Column, v: Column) -> Column:
-    """Why a parsed line is unusable, or NULL when it is a usable item."""
-    name = _get(v, "$.entry.name", "variant")
+    """Why a line is unusable (evaluated only for the lines that are)."""
     return (
         F.when(F.trim(value) == "", F.lit("empty_line"))
         .when(v.isNull(), F.lit("unparsable_json"))
         .when(~F.ltrim(value).startswith("{"), F.lit("not_an_object"))
-        .when(name.isNull() | ~F.to_json(name).startswith('"'), F.lit("missing_entry_name"))
-        .when(F.to_json(name) == '""', F.lit("missing_entry_name"))
+        .otherwise(F.lit("missing_entry_name"))
     )
 
 
 def parsed_lines(snapshot: DataFrame) -> DataFrame:
-    """Each line with its VARIANT parse ``v`` (NULL when unreadable) and ``reason``.
-
-    The parse is its own projection so later extractions reuse it instead of
-    parsing the line again for every field.
-    """
-    parsed = snapshot.select(
+    """Each line with its VARIANT parse ``v`` (NULL when unreadable)."""
+    return snapshot.select(
         "file_path", "line_number", "value", F.try_parse_json(F.col("value")).alias("v")
     )
-    return parsed.select("*", _reason(F.col("value"), F.col("v")).alias("reason"))
+
+
+def quarantined_lines(snapshot: DataFrame) -> DataFrame:
+    """Lines that are not usable items, with file, line number and reason."""
+    bad = parsed_lines(snapshot).where(~is_item(F.col("v")))
+    return bad.select("file_path", "line_number", "value", _reason(F.col("value"), F.col("v")).alias("reason"))
 
 
 def item_columns(v: Column) -> list[Column]:
@@ -86,8 +96,8 @@ def item_columns(v: Column) -> list[Column]:
 
 def named_lines(snapshot: DataFrame) -> DataFrame:
     """(name, value) of every readable item line, copies kept; for jobs that group by name."""
-    checked = parsed_lines(snapshot).where(F.col("reason").isNull())
-    return checked.select(_get(F.col("v"), "$.entry.name", "string").alias("name"), "value")
+    good = parsed_lines(snapshot).where(is_item(F.col("v")))
+    return good.select(_get(F.col("v"), "$.entry.name", "string").alias("name"), "value")
 
 
 def load_snapshot(snapshot: DataFrame) -> LoadedSnapshot:
@@ -98,14 +108,10 @@ def load_snapshot(snapshot: DataFrame) -> LoadedSnapshot:
     Lines equal in value count once; the de-duplication runs on the raw text
     before anything else is extracted.
     """
-    checked = parsed_lines(snapshot)
-    quarantine = checked.where(F.col("reason").isNotNull()).select(
-        "file_path", "line_number", "value", "reason"
-    )
-    good = checked.where(F.col("reason").isNull()).select("value").dropDuplicates(["value"])
+    good = parsed_lines(snapshot).where(is_item(F.col("v"))).select("value").dropDuplicates(["value"])
     reparsed = good.select("value", F.try_parse_json(F.col("value")).alias("v"))
     items = reparsed.select(*item_columns(F.col("v")), "value")
-    return LoadedSnapshot(items=items, quarantine=quarantine)
+    return LoadedSnapshot(items=items, quarantine=quarantined_lines(snapshot))
 
 
 def stored_fields(aspects: Column, schema_key: str = model.SCHEMA_ASPECT_KEY) -> Column:
