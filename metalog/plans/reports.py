@@ -433,3 +433,25 @@ def approx_frequent_type_names(spark: SparkSession, base_dir: str, support: floa
     return counts.where(
         F.col("data_type").isNotNull() & (F.col("n") >= F.lit(total * support * 0.75))
     ).select("data_type", F.col("n").cast("double").alias("est_count"))
+
+
+def landing_dedup(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
+    """Merge the landed extracts into three curated current tables; return the curated columns.
+
+    Each curated table lives under ``{root}/{table}`` as published versions;
+    the root defaults to one per landing folder, so reruns over the same
+    landing merge into the same curated tables and change nothing.
+    """
+    from metalog.operators.curate import CURATED_KEYS, merge_landed
+
+    root = output_root or f"{runs.job_root(spark, 'landing_dedup')}/{base_dir.rstrip('/').rsplit('/', 1)[-1]}"
+    result = None
+    for table, keys in CURATED_KEYS.items():
+        table_root = f"{root}/{table}"
+        previous = runs.latest_run(spark, table_root)
+        current = spark.read.parquet(previous) if previous else None
+        merged = merge_landed(current, read_table(spark, base_dir, table), keys)
+        path = runs.write_run(merged, table_root, "parquet")
+        if table == "info_columns":
+            result = spark.read.parquet(path).drop("last_landed_at")
+    return result
