@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 from collections import Counter
 from pathlib import Path
@@ -30,6 +31,26 @@ def _norm(value):
     return value
 
 
+def _drop_nulls(doc):
+    if isinstance(doc, dict):
+        return {k: _drop_nulls(v) for k, v in doc.items() if v is not None}
+    if isinstance(doc, list):
+        return [_drop_nulls(v) for v in doc]
+    return doc
+
+
+def parsed_json(rows: list[tuple], positions: list[int]) -> list[tuple]:
+    """Replace JSON text at ``positions`` by a canonical form: parsed, NULL members dropped."""
+    out = []
+    for row in rows:
+        row = list(row)
+        for i in positions:
+            if row[i] is not None:
+                row[i] = json.dumps(_drop_nulls(json.loads(row[i])), sort_keys=True)
+        out.append(tuple(row))
+    return out
+
+
 def duckdb_rows(base_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

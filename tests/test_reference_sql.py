@@ -10,6 +10,12 @@ from metalog.plans.reference import available
 
 MODULES = (export, reports, sync)
 
+# Queries whose listed columns hold JSON text, compared parsed.
+JSON_COLUMNS = {
+    "catalog_export": [3], "root_entries": [3], "schema_entries": [3], "table_entries": [3],
+    "view_entries": [3], "serialize_items": [1], "jsonl_sink": [0], "single_database_export": [3],
+}
+
 
 def job(name):
     for module in MODULES:
@@ -24,4 +30,7 @@ def test_job_matches_reference_sql(spark, data_root, name, scale):
     base = str(data_root / scale)
     got = oracle.spark_rows(job(name)(spark, base))
     want = oracle.duckdb_rows(base, oracle.reference_sql(name))
+    if name in JSON_COLUMNS:
+        got = oracle.parsed_json(got, JSON_COLUMNS[name])
+        want = oracle.parsed_json(want, JSON_COLUMNS[name])
     assert not oracle.diff(got, want), oracle.diff(got, want)
