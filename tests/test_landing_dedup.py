@@ -10,20 +10,13 @@ from metalog.operators.curate import CURATED_KEYS, merge_landed
 from metalog.plans import reports
 from metalog.sinks import runs
 
-SQL = """
-SELECT source_id, table_schema, table_name, column_name, ordinal_position, data_type, is_nullable,
-       column_default, character_maximum_length, udt_name, captured_at,
-       min(landed_at) AS first_landed_at, count(*) AS copies
-FROM info_columns
-GROUP BY ALL
-"""
 
 
 def test_curated_columns_match_grouping_and_rerun_changes_nothing(spark, data_root):
     base = str(data_root / "odd")
     root = f"{runs.job_root(spark, 'dedup-check')}/{runs.new_run_id()}"
     first = oracle.spark_rows(reports.landing_dedup(spark, base, root))
-    assert not oracle.diff(first, oracle.duckdb_rows(base, SQL))
+    assert not oracle.diff(first, oracle.duckdb_rows(base, oracle.reference_sql("landing_dedup")))
     again = oracle.spark_rows(reports.landing_dedup(spark, base, root))
     assert not oracle.diff(again, first)
 
