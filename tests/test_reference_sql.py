@@ -9,11 +9,14 @@ from metalog.plans import export, reports, sync
 from metalog.plans.reference import available
 
 MODULES = (export, reports, sync)
+# Stream jobs are compared with their batch reference in the entry-point tests.
+BATCH_ONLY = {"stream_catalog_export", "stream_extract_validation"}
 
 # Queries whose listed columns hold JSON text, compared parsed.
 JSON_COLUMNS = {
     "catalog_export": [3], "root_entries": [3], "schema_entries": [3], "table_entries": [3],
     "view_entries": [3], "serialize_items": [1], "jsonl_sink": [0], "single_database_export": [3],
+    "catalog_export_corrected": [3], "marker_aspect": [8], "merge_aspects": [8], "import_items": [8],
 }
 
 
@@ -25,7 +28,7 @@ def job(name):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", available())
+@pytest.mark.parametrize("name", [n for n in available() if n not in BATCH_ONLY])
 def test_job_matches_reference_sql(spark, data_root, name, scale):
     base = str(data_root / scale)
     got = oracle.spark_rows(job(name)(spark, base))
