@@ -56,12 +56,6 @@ def instance_name(project: Column, location: Column, group: Column, host: Column
     )
 
 
-def group_path(project: Column, location: Column, group: Column) -> Column:
-    return F.concat(
-        F.lit("projects/"), project, F.lit("/locations/"), location, F.lit("/entryGroups/"), group
-    )
-
-
 def _names() -> dict[str, Column]:
     inst = instance_name(
         _c("target_project"), _c("target_location"), _c("entry_group"), _c("host")

@@ -51,15 +51,3 @@ def is_user_schema(schema_name: Column, profile: model.Profile | str = model.COM
     else:
         system = schema_name.startswith("pg_")
     return F.coalesce(~system & (schema_name != F.lit("information_schema")), F.lit(False))
-
-
-def field_struct(
-    column_name: Column, data_type: Column, is_nullable: Column, profile: model.Profile | str
-) -> Column:
-    """The catalog field of one column: name, mode, dataType (unchanged), metadataType."""
-    return F.struct(
-        column_name.alias("name"),
-        field_mode(is_nullable).alias("mode"),
-        data_type.alias("dataType"),
-        metadata_type(data_type, profile).alias("metadataType"),
-    )

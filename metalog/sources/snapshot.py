@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metalog import model
 
 ENTRY_SOURCE_TYPE = "struct<display_name: string, system: string>"
 
@@ -112,10 +111,3 @@ def load_snapshot(snapshot: DataFrame) -> LoadedSnapshot:
     reparsed = good.select("value", F.try_parse_json(F.col("value")).alias("v"))
     items = reparsed.select(*item_columns(F.col("v")), "value")
     return LoadedSnapshot(items=items, quarantine=quarantined_lines(snapshot))
-
-
-def stored_fields(aspects: Column, schema_key: str = model.SCHEMA_ASPECT_KEY) -> Column:
-    """The field list of a stored schema aspect (NULL when absent)."""
-    return F.try_variant_get(
-        aspects.getItem(schema_key), "$.data.fields", model.FIELDS.simpleString()
-    )
