@@ -15,7 +15,7 @@ from metalog.functions.types import metadata_type
 from metalog.operators import copies
 from metalog.operators import objects as obj
 from metalog.operators import relations as rel
-from metalog.operators.joins import join_dimension
+from metalog.operators.joins import fits_broadcast, join_dimension
 from metalog.operators.schemas import scan_schemas
 from metalog.sinks import runs
 from metalog.sources.extracts import load_extracts, read_table
@@ -350,10 +350,13 @@ def ancestor_paths(spark: SparkSession, base_dir: str, max_depth: int = 16) -> D
     ).checkpoint(eager=True)
     done = walk.where("_at = ''")
     active = walk.where("_at <> ''")
+    # Many walkers share one parent (every table of a schema), so the parent table is
+    # broadcast when its size is proven small; otherwise adaptive execution splits the hot key.
+    parents_small = fits_broadcast(parents)
     for _ in range(max_depth):
         if active.isEmpty():
             break
-        stepped = active.join(parents, "_at", "left")
+        stepped = join_dimension(active, parents, "_at", "left", small=parents_small)
         finished_missing = stepped.where(F.col("_up").isNull()).select(
             "_row", "name", "kind", "ancestors", "_at", F.lit(True).alias("dangling")
         )
