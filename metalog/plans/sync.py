@@ -222,3 +222,70 @@ def field_changes(spark: SparkSession, base_dir: str) -> DataFrame:
         "name", "field", change.alias("change"),
         "old_mode", "new_mode", "old_data_type", "new_data_type",
     ).where(F.col("change").isNotNull())
+
+
+def scope_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per import scope: how many exported items it admits, and how many fail each test.
+
+    Items are first counted per (group path, entry type, aspect keys), a table
+    with a handful of rows per entry group, materialised once. Those counts join
+    the scopes on the group path (an equi-join); items of other groups fail a
+    scope's first test.
+    """
+    from metalog.operators.joins import join_dimension
+
+    items = _export(spark, base_dir).select("name", "entry_type", "aspect_keys")
+    group = F.expr("substring(name, 1, locate('/entries/', name) - 1)")
+    shapes = items.groupBy(group.alias("group_path"), "entry_type", "aspect_keys").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    runs.ensure_checkpoint_dir(spark)
+    shapes = shapes.checkpoint(eager=True)
+    total = shapes.agg(F.sum("n")).first()[0] or 0
+    scopes = read_table(spark, base_dir, "import_scopes").select(
+        "scope_id", F.col("entry_group").alias("group_path"), "entry_types", "aspect_types"
+    )
+    matched = join_dimension(shapes, scopes, "group_path", "inner")
+    allowed = F.col("aspect_types")
+    aspects_ok = F.forall(
+        F.col("aspect_keys"),
+        lambda k: F.coalesce(F.array_contains(allowed, ids.aspect_type_path(k)), F.lit(False)),
+    )
+    type_ok = F.coalesce(F.array_contains("entry_types", F.col("entry_type")), F.lit(False))
+    failed = F.when(~type_ok, "entry_type").when(~aspects_ok, "aspect_types")
+    n = F.col("n")
+    per_scope = matched.groupBy("scope_id").agg(
+        F.sum(n).alias("_in_group"),
+        F.sum(F.when(failed.isNull(), n).otherwise(0)).alias("admitted"),
+        F.sum(F.when(failed == "entry_type", n).otherwise(0)).alias("failed_entry_type"),
+        F.sum(F.when(failed == "aspect_types", n).otherwise(0)).alias("failed_aspect_types"),
+    )
+    zero = F.lit(0).cast("bigint")
+    out = scopes.select("scope_id").join(per_scope, "scope_id", "left")
+    return out.select(
+        "scope_id",
+        F.coalesce("admitted", zero).cast("bigint").alias("admitted"),
+        (F.lit(total) - F.coalesce("_in_group", zero)).cast("bigint").alias("failed_entry_group"),
+        F.coalesce("failed_entry_type", zero).cast("bigint").alias("failed_entry_type"),
+        F.coalesce("failed_aspect_types", zero).cast("bigint").alias("failed_aspect_types"),
+    )
+
+
+def schema_drift_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per database: relations whose columns changed against the stored catalog, and how.
+
+    Built on ``field_changes``; each changed relation name is tied back to its
+    source through the export's own objects.
+    """
+    changes = field_changes(spark, base_dir)
+    owners = obj.with_identifiers(
+        obj.catalog_objects(load_extracts(spark, base_dir), model.COMPAT, kinds=("table", "view"))
+    ).select("name", "source_id")
+    change = F.col("change")
+    return changes.join(owners, "name").groupBy("source_id").agg(
+        F.countDistinct("name").alias("relations"),
+        F.count(F.when(change == "added", 1)).alias("added"),
+        F.count(F.when(change == "removed", 1)).alias("removed"),
+        F.count(F.when(change == "changed", 1)).alias("changed"),
+        F.count(F.when(change == "ambiguous", 1)).alias("ambiguous"),
+    )
