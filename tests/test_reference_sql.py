@@ -10,13 +10,14 @@ from metalog.plans.reference import available
 
 MODULES = (export, reports, sync)
 # Stream jobs are compared with their batch reference in the entry-point tests.
-BATCH_ONLY = {"stream_catalog_export", "stream_extract_validation"}
+BATCH_ONLY = {"stream_catalog_export", "stream_extract_validation", "stream_sync_actions"}
 
 # Queries whose listed columns hold JSON text, compared parsed.
 JSON_COLUMNS = {
     "catalog_export": [3], "root_entries": [3], "schema_entries": [3], "table_entries": [3],
     "view_entries": [3], "serialize_items": [1], "jsonl_sink": [0], "single_database_export": [3],
     "catalog_export_corrected": [3], "marker_aspect": [8], "merge_aspects": [8], "import_items": [8],
+    "delta_export": [2],
 }
 
 
