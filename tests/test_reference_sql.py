@@ -17,7 +17,7 @@ JSON_COLUMNS = {
     "catalog_export": [3], "root_entries": [3], "schema_entries": [3], "table_entries": [3],
     "view_entries": [3], "serialize_items": [1], "jsonl_sink": [0], "single_database_export": [3],
     "catalog_export_corrected": [3], "marker_aspect": [8], "merge_aspects": [8], "import_items": [8],
-    "delta_export": [2],
+    "delta_export": [2], "schema_aspect": [4],
 }
 
 
