@@ -6,7 +6,7 @@ tables followed by its views. That order is a plain sort key, so the global
 sort is a distributed range-partitioned sort.
 
 Positions 1..n are assigned without funnelling rows through one task: the
-sorted rows are materialised once with a reliable checkpoint, each partition's
+sorted rows are stored once in the checkpoint folder, each partition's
 row count is taken (one row per partition), prefix sums of those counts give
 each partition its offset, and a row's position is its partition's offset plus
 its index inside the partition.
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from metalog import model
 from metalog.operators.objects import IDENTITY, TARGET
-from metalog.sinks.runs import ensure_checkpoint_dir
+from metalog.sinks.runs import materialize
 
 
 def level() -> Column:
@@ -47,15 +47,14 @@ def hierarchy_sort_key() -> list[Column]:
 
 def number_consecutively(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add ``name`` = 1..n following ``order`` (ties broken arbitrarily but consistently)."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     ordered = df.orderBy(*order).select(
         "*",
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_rid"),
     )
-    # Materialise once so that the counts and the numbering see the same rows in the same order.
-    ordered = ordered.checkpoint(eager=True)
+    # Stored once, with each row's partition and index as columns, so the counts and
+    # the numbering see the same rows.
+    ordered = materialize(ordered, "ordered")
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -62,8 +62,7 @@ def validate_extracts(spark: SparkSession, base_dir: str, output_root: str | Non
     """
     ext = load_extracts(spark, base_dir)
     root = output_root or runs.job_root(spark, "validate_extracts")
-    runs.ensure_checkpoint_dir(spark)
-    verdicts = column_verdicts(ext.sources, ext.tables, ext.columns).checkpoint(eager=True)
+    verdicts = runs.materialize(column_verdicts(ext.sources, ext.tables, ext.columns), "verdicts")
     quarantine = copies.expand_copies(verdicts.where(F.col("reason").isNotNull())).select(
         *rel.TRIPLE, "column_name", "ordinal_position", "reason"
     )
@@ -340,14 +339,14 @@ def ancestor_paths(spark: SparkSession, base_dir: str, max_depth: int = 16) -> D
     """
     objs = obj.with_identifiers(obj.catalog_objects(load_extracts(spark, base_dir)))
     parents = objs.groupBy(F.col("name").alias("_at")).agg(F.min("parent_entry").alias("_up"))
-    runs.ensure_checkpoint_dir(spark)
     walk = objs.select(
         F.monotonically_increasing_id().alias("_row"),
         "name", "kind",
         F.array().cast("array<string>").alias("ancestors"),
         F.col("parent_entry").alias("_at"),
         F.lit(False).alias("dangling"),
-    ).checkpoint(eager=True)
+    )
+    walk = runs.materialize(walk, "walk")
     done = walk.where("_at = ''")
     active = walk.where("_at <> ''")
     # Many walkers share one parent (every table of a schema), so the parent table is
@@ -365,7 +364,8 @@ def ancestor_paths(spark: SparkSession, base_dir: str, max_depth: int = 16) -> D
             F.concat("ancestors", F.array("_at")).alias("ancestors"),
             F.col("_up").alias("_at"),
             "dangling",
-        ).checkpoint(eager=True)
+        )
+        moved = runs.materialize(moved, "walk")
         done = done.unionByName(finished_missing).unionByName(moved.where("_at = ''"))
         active = moved.where("_at <> ''")
     return done.select(

@@ -88,9 +88,8 @@ def delta_export(
     changes = sync.delta(_synced(spark, base_dir, scope_id))
     run_id = runs.new_run_id()
     path = runs.run_path(root, run_id)
-    # Materialised once: the items, the deletes and the returned rows are one consistent result.
-    runs.ensure_checkpoint_dir(spark)
-    changes = changes.checkpoint(eager=True)
+    # Stored once: the items, the deletes and the returned rows are one consistent result.
+    changes = runs.materialize(changes, "delta")
     changes.where(F.col("item").isNotNull()).select(F.col("item").alias("value")).write.mode(
         "errorifexists"
     ).text(f"{path}/items")
@@ -239,8 +238,7 @@ def scope_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
     shapes = items.groupBy(group.alias("group_path"), "entry_type", "aspect_keys").agg(
         F.count(F.lit(1)).alias("n")
     )
-    runs.ensure_checkpoint_dir(spark)
-    shapes = shapes.checkpoint(eager=True)
+    shapes = runs.materialize(shapes, "scope-shapes")
     total = shapes.agg(F.sum("n")).first()[0] or 0
     scopes = read_table(spark, base_dir, "import_scopes").select(
         "scope_id", F.col("entry_group").alias("group_path"), "entry_types", "aspect_types"

@@ -85,3 +85,18 @@ def write_run(
     writer.save(path)
     publish(df.sparkSession, root, run_id)
     return path
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once, store it as Parquet in the checkpoint folder, and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the rows only
+    once (an unpersisted checkpoint computes them twice: once to count, once
+    to save). The folder lives under the session's checkpoint directory, which
+    on a cluster is shared storage.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    path = f"{spark.sparkContext.getCheckpointDir().rstrip('/')}/metalog-{label}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
