@@ -46,7 +46,12 @@ def hierarchy_sort_key() -> list[Column]:
 
 
 def number_consecutively(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add ``name`` = 1..n following ``order`` (ties broken arbitrarily but consistently)."""
+    """Add ``name`` = 1..n following ``order`` (ties broken arbitrarily but consistently).
+
+    The global sort samples its input to choose range boundaries, then sorts
+    it. Both passes share the input's upstream shuffle outputs, so only the
+    last stage runs twice; storing or caching the input first measured slower.
+    """
     ordered = df.orderBy(*order).select(
         "*",
         F.spark_partition_id().alias("_pid"),
