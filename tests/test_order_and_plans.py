@@ -121,3 +121,39 @@ def test_item_heads_parse_back(spark, data_root):
     a = Counter((r.name, r.kind, r.parent_entry) for r in items.collect())
     b = Counter((r.name, r.kind, r.parent_entry) for r in heads.collect())
     assert a == b
+
+
+def test_single_database_export_rejects_unknown_source(spark, data_root):
+    import pytest
+
+    from metalog.sinks import runs
+
+    root = f"{runs.job_root(spark, 'unknown-source-check')}/{runs.new_run_id()}"
+    with pytest.raises(ValueError):
+        export.single_database_export(spark, str(data_root / "sf0.001"), source_id=-42, output_root=root)
+    assert runs.latest_run(spark, root) is None
+
+
+def test_column_extract_is_shuffled_once_on_the_relation_key(spark, data_root):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        items = export.export_items(spark, str(data_root / "sf0.001"))
+        plan = items._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    lines = plan.splitlines()
+    scan = next(i for i, line in enumerate(lines) if "info_columns" in line and "Scan" in line)
+    depth = len(lines[scan]) - len(lines[scan].lstrip(" :|+-"))
+    above = []
+    for line in reversed(lines[:scan]):
+        indent = len(line) - len(line.lstrip(" :|+-"))
+        if indent < depth:
+            above.append(line.strip(" :|+-"))
+            depth = indent
+    exchanges = [a for a in above if a.startswith("Exchange")]
+    assert exchanges and "hashpartitioning(source_id" in exchanges[0]
+    assert "table_schema" in exchanges[0] and "table_name" in exchanges[0]
+    join_at = next(i for i, a in enumerate(above) if "SortMergeJoin [" in a)
+    assert sum(1 for a in above[:join_at] if a.startswith("Exchange")) == 1
