@@ -382,9 +382,9 @@ def relations_landed_since(spark: SparkSession, base_dir: str, since: str | None
     """
     ext = load_extracts(spark, base_dir)
     if since is None:
-        bound: Column = F.lit(
-            ext.columns.agg(F.max("captured_at")).first()[0]
-        )
+        # Carried as epoch microseconds: no time-zone conversion on the way through the driver.
+        micros = ext.columns.agg(F.max(F.unix_micros("captured_at"))).first()[0]
+        bound: Column = F.timestamp_micros(F.lit(micros))
     else:
         bound = F.to_timestamp(F.lit(since))
     late = (
