@@ -18,6 +18,7 @@ catalog; the first batch labels every stored name.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -119,12 +120,17 @@ def stream_catalog_export(
     committed batch.
     """
     def process(batch: DataFrame, epoch_id: int) -> None:
-        parts = landing.split_envelope(batch)
-        landing.append_rows(parts, state_root, epoch_id)
-        touched = landing.touched_schemas(parts)
-        changed = refresh_export(spark, state_root, sources, touched, epoch_id, profile)
-        if on_batch is not None:
-            on_batch(changed, epoch_id)
+        # The micro-batch is read several times (appends, touched keys); keep it for the call.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            parts = landing.split_envelope(batch)
+            landing.append_rows(parts, state_root, epoch_id)
+            touched = landing.touched_schemas(parts)
+            changed = refresh_export(spark, state_root, sources, touched, epoch_id, profile)
+            if on_batch is not None:
+                on_batch(changed, epoch_id)
+        finally:
+            batch.unpersist()
 
     writer = (
         landing.read_landing(spark, landing_dir, max_files_per_trigger)

@@ -11,6 +11,7 @@ the quarantine equals the batch validation over the whole input.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -68,9 +69,14 @@ def stream_extract_validation(
     """Start the streaming validation; progress lives in ``checkpoint_dir``."""
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        parts = landing.split_envelope(batch)
-        landing.append_rows(parts, state_root, epoch_id)
-        refresh_quarantine(spark, state_root, sources, landing.touched_relations(parts), epoch_id)
+        # The micro-batch is read several times (appends, touched keys); keep it for the call.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            parts = landing.split_envelope(batch)
+            landing.append_rows(parts, state_root, epoch_id)
+            refresh_quarantine(spark, state_root, sources, landing.touched_relations(parts), epoch_id)
+        finally:
+            batch.unpersist()
 
     writer = (
         landing.read_landing(spark, landing_dir, max_files_per_trigger)
