@@ -458,3 +458,28 @@ def landing_dedup(spark: SparkSession, base_dir: str, output_root: str | None =
         if table == "info_columns":
             result = spark.read.parquet(path).drop("last_landed_at")
     return result
+
+
+def stale_sources_report(spark: SparkSession, base_dir: str, max_age_hours: float = 24.0) -> DataFrame:
+    """Registered databases whose newest extract lags the newest capture of all sources.
+
+    A FULL sync deletes the entries of a database whose extracts did not
+    arrive, so a source with no rows, or whose latest ``captured_at`` is more
+    than ``max_age_hours`` behind the latest capture anywhere, is flagged
+    ``stale`` before the import runs.
+    """
+    ext = load_extracts(spark, base_dir)
+    captured = (
+        ext.schemata.select("source_id", "captured_at")
+        .unionByName(ext.tables.select("source_id", "captured_at"))
+        .unionByName(ext.columns.select("source_id", "captured_at"))
+    )
+    per_source = captured.groupBy("source_id").agg(F.max("captured_at").alias("last_captured"))
+    newest = captured.agg(F.max(F.unix_micros("captured_at"))).first()[0]
+    behind = (F.lit(newest) - F.unix_micros("last_captured")) / F.lit(3_600_000_000.0)
+    out = ext.sources.select("source_id", "host", "database").join(per_source, "source_id", "left")
+    return out.select(
+        "source_id", "host", "database", "last_captured",
+        behind.cast("double").alias("hours_behind"),
+        F.coalesce(behind > F.lit(max_age_hours), F.lit(True)).alias("stale"),
+    )
