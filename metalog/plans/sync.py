@@ -175,9 +175,14 @@ def field_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     A relation takes part when its name occurs once in the export and once
     among the stored entries; fields are matched by exact name.
     """
+    return _field_changes(spark, base_dir).drop("source_id")
+
+
+def _field_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``field_changes`` rows with the source_id of each relation."""
     exported = obj.export_rows(load_extracts(spark, base_dir), model.COMPAT, kinds=("table", "view"))
     inc = exported.groupBy("name").agg(
-        F.count(F.lit(1)).alias("_n"), F.first("fields").alias("fields")
+        F.count(F.lit(1)).alias("_n"), F.first("fields").alias("fields"), F.first("source_id").alias("source_id")
     ).where("_n = 1")
     stored = _stored(spark, base_dir).items
     st = stored.groupBy("name").agg(F.count(F.lit(1)).alias("_n"), F.first("value").alias("value")).where(
@@ -191,11 +196,11 @@ def field_changes(spark: SparkSession, base_dir: str) -> DataFrame:
             model.FIELDS.simpleString(),
         ).alias("fields"),
     )
-    both = inc.select("name", "fields").join(st.withColumnRenamed("fields", "old"), "name")
+    both = inc.select("name", "source_id", "fields").join(st.withColumnRenamed("fields", "old"), "name")
 
     def per_field(col: str, side: str) -> DataFrame:
-        exploded = both.select("name", F.explode_outer(col).alias("f")).where(F.col("f").isNotNull())
-        return exploded.groupBy("name", F.col("f.name").alias("field")).agg(
+        exploded = both.select("name", "source_id", F.explode_outer(col).alias("f")).where(F.col("f").isNotNull())
+        return exploded.groupBy("name", "source_id", F.col("f.name").alias("field")).agg(
             F.count(F.lit(1)).alias(f"{side}_n"),
             F.first("f.mode").alias(f"{side}_mode"),
             F.first("f.dataType").alias(f"{side}_data_type"),
@@ -204,7 +209,7 @@ def field_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
     new = per_field("fields", "new")
     old = per_field("old", "old")
-    j = new.join(old, ["name", "field"], "full_outer")
+    j = new.join(old, ["name", "source_id", "field"], "full_outer")
     ambiguous = (F.coalesce(F.col("new_n"), F.lit(0)) > 1) | (F.coalesce(F.col("old_n"), F.lit(0)) > 1)
     differs = ~(
         F.col("new_mode").eqNullSafe(F.col("old_mode"))
@@ -218,7 +223,7 @@ def field_changes(spark: SparkSession, base_dir: str) -> DataFrame:
         .when(differs, F.lit("changed"))
     )
     return j.select(
-        "name", "field", change.alias("change"),
+        "name", "source_id", "field", change.alias("change"),
         "old_mode", "new_mode", "old_data_type", "new_data_type",
     ).where(F.col("change").isNotNull())
 
@@ -272,15 +277,12 @@ def scope_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def schema_drift_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per database: relations whose columns changed against the stored catalog, and how.
 
-    Built on ``field_changes``; each changed relation name is tied back to its
-    source through the export's own objects.
+    Built on ``field_changes``, which carries each relation's source through
+    from the export.
     """
-    changes = field_changes(spark, base_dir)
-    owners = obj.with_identifiers(
-        obj.catalog_objects(load_extracts(spark, base_dir), model.COMPAT, kinds=("table", "view"))
-    ).select("name", "source_id")
+    changes = _field_changes(spark, base_dir)
     change = F.col("change")
-    return changes.join(owners, "name").groupBy("source_id").agg(
+    return changes.groupBy("source_id").agg(
         F.countDistinct("name").alias("relations"),
         F.count(F.when(change == "added", 1)).alias("added"),
         F.count(F.when(change == "removed", 1)).alias("removed"),
