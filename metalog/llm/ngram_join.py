@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from metalog.sinks.runs import materialize
 
 from .columns import byte_slices, keyed_text
-from .word_hashes import hash_runs, hash_words
+from .word_hashes import LENGTHS, hash_runs, hash_words, mix
 
 NGRAM = 4
 #: Percent of the union that the intersection must reach.
@@ -40,51 +40,68 @@ LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvw
 
 
 def ngram_set(text: str | None, n: int = NGRAM) -> np.ndarray:
-    """Sorted distinct hashes of the n-grams; a shorter text is one n-gram, one without words has none."""
+    """Sorted distinct numbers of the n-grams; a shorter text is one n-gram, one without words has none.
+
+    N-grams of long words come first. They are rarely shared by chance, so that a
+    prefix of the set tells more than one in any other order.
+    """
     words = hash_words((text or "").encode().translate(LOWER))
-    return np.unique(hash_runs(words, max(1, min(n, len(words)))) + np.uint64(min(n, len(words))))
+    n = max(1, min(n, len(words)))
+    runs = hash_runs(words, n)
+    length = sum(((words & LENGTHS)[i : i + len(runs)] for i in range(n)), np.zeros(len(runs), np.uint64))
+    return np.unique((np.uint64(255) - np.minimum(length, np.uint64(255))) << np.uint64(56) | (runs + np.uint64(n)) >> np.uint64(8))
+
+
+def signature(grams: np.ndarray, size: int) -> np.ndarray:
+    """Bytes of a bitmap in which each n-gram flips one of ``size`` bits.
+
+    Two signatures differ in no more bits than the sets have elements that are not common.
+    """
+    places = (grams & np.uint64(size - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=size) & 1).astype(np.uint8), bitorder="little")
 
 
 def _profiles(source: DataFrame, ngram: int, percent: int) -> DataFrame:
-    """``key``, ``class`` (equal for equal sets), ``n`` and the ``prefix`` of each document's set."""
+    """``key``, ``class`` (equal for equal sets), ``n``, signatures and ``prefix`` of each document's set.
+
+    ``bits`` is a signature of fixed size. It tells little about a set with more
+    elements than bits, which has a longer one, ``fine``, as well.
+    """
     kind = source.schema["key"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in byte_slices(b)):
             sets = [ngram_set(t, ngram) for t in part.column("text").to_pylist()]
             prefixes = [s[: len(s) - -(-percent * len(s) // 100) + 1].view(np.int64) if len(s) else s.view(np.int64) for s in sets]
-            weights = [int((s * (s | np.uint64(1))).sum() ^ s.sum()) for s in sets]
+            numbers = [int(mix(s).sum()) & (1 << 64) - 1 for s in sets]
+            bits = [signature(x, 64 * SIGNATURE).view(np.int64) for x in sets]
+            fine = [signature(x, 1 << len(x).bit_length()).tobytes() if len(x) > 64 * SIGNATURE else None for x in sets]
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("key"),
-                    pa.array(np.array(weights, np.uint64).view(np.int64)),
+                    pa.array(np.array(numbers, np.uint64).view(np.int64)),
                     pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array(bits, pa.list_(pa.int64())),
+                    pa.array(fine, pa.binary()),
                     pa.array(prefixes, pa.list_(pa.int64())),
                 ],
-                names=["key", "class", "n", "prefix"],
+                names=["key", "class", "n", "bits", "fine", "prefix"],
             )
 
-    return source.mapInArrow(run, f"key {kind}, class long, n long, prefix array<long>")
+    return source.mapInArrow(run, f"key {kind}, class long, n long, bits array<long>, fine binary, prefix array<long>")
 
 
-def _signatures(texts: DataFrame, ngram: int) -> DataFrame:
-    """``class``, ``n``, ``bits`` and the whole ``grams`` of each class.
-
-    Each n-gram flips one bit, so two signatures differ in no more bits than the
-    sets have elements that are not common.
-    """
+def _sets(source: DataFrame, classes: DataFrame, pairs: DataFrame, ngram: int) -> DataFrame:
+    """``class`` and its whole set, ``grams``, for the classes in ``pairs``."""
+    paired = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
+    wanted = classes.select("class", F.col("first").alias("key")).join(paired, "class", "left_semi")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in byte_slices(b)):
-            sets = [ngram_set(t, ngram) for t in part.column("text").to_pylist()]
-            flips = [np.bincount((s & np.uint64(64 * SIGNATURE - 1)).astype(np.int64), minlength=64 * SIGNATURE) & 1 for s in sets]
-            bits = [np.packbits(f.astype(np.uint8), bitorder="little").view(np.int64) for f in flips]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("class"), pa.array([len(s) for s in sets], pa.int64()), pa.array(bits, pa.list_(pa.int64())), pa.array([s.tobytes() for s in sets], pa.binary())],
-                names=["class", "n", "bits", "grams"],
-            )
+            sets = pa.array([ngram_set(t, ngram).tobytes() for t in part.column("text").to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column("class"), sets], names=["class", "grams"])
 
-    return texts.mapInArrow(run, "class long, n long, bits array<long>, grams binary")
+    return source.join(wanted, "key").select("class", "text").mapInArrow(run, "class long, grams binary")
 
 
 def _may_link(percent: int) -> Column:
@@ -95,9 +112,28 @@ def _may_link(percent: int) -> Column:
     return (100 * small >= percent * large) & ((100 + percent) * differing <= (100 - percent) * (F.col("a_n") + F.col("b_n")))
 
 
+def _finer(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs that their longer signatures, where both have one, leave room for as well."""
+    side = lambda name: classes.select(F.col("class").alias(name), F.col("n").alias(f"{name}_n"), F.col("fine").alias(f"{name}_fine"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for a, b, n in zip(*(batch.column(c).to_pylist() for c in ("a_fine", "b_fine", "n")), strict=True):
+                if a and b:
+                    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+                    y = np.bitwise_xor.reduce(y.reshape(-1, len(x)))  # a longer bitmap folds onto the shorter
+                    keep.append((100 + percent) * int(np.bitwise_count(x ^ y).sum()) <= (100 - percent) * n)
+                else:
+                    keep.append(True)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    both = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
+    return both.select("a", "b", "a_fine", "b_fine", (F.col("a_n") + F.col("b_n")).alias("n")).mapInArrow(run, "a long, b long")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sorted sets overlap enough."""
-    whole = lambda side: sets.select(F.col("class").alias(side), F.col("grams").alias(f"{side}_grams"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,7 +144,9 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return pairs.join(whole("a"), "a").join(whole("b"), "b").select("a", "b", "a_grams", "b_grams").mapInArrow(run, "a long, b long")
+    side = lambda name: sets.select(F.col("class").alias(name), F.col("grams").alias(f"{name}_grams"))
+    whole = pairs.join(side("a"), "a").join(side("b"), "b")
+    return materialize(whole.select("a", "b", "a_grams", "b_grams").mapInArrow(run, "a long, b long"), "links")
 
 
 def components(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -131,6 +169,29 @@ def components(links: DataFrame, nodes: DataFrame) -> DataFrame:
             return labels.select("class", "component")
 
 
+def _tile_pairs(members: DataFrame, percent: int, among: str) -> DataFrame:
+    """Pairs (``a``, ``b``) of classes that share an n-gram of their prefixes, whose signatures may link and that must be compared.
+
+    ``members`` has a row for each n-gram and class. ``among`` says which pairs:
+    "centres" for classes of different centres, "loose" for those of one centre to
+    which either is not linked. Within an n-gram, a class meets those of its own size band and the next in blocks: it
+    stays in its own block and is sent to all blocks of the smaller side.
+    """
+    groups = members.groupBy("gram").agg(F.count("*").alias("count"), F.min("root").alias("least"), F.max("root").alias("most"), F.max("loose").alias("any"))
+    open_groups = groups.where("any" if among == "loose" else "least < most").select("gram", F.ceil(F.col("count") / BLOCK).cast("long").alias("blocks"))
+    band = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent)).cast("long")
+    placed = members.join(open_groups, "gram").withColumn("band", band)
+    side = lambda name: [F.col("class").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("n", "bits", "root", "loose"))]
+    small = placed.select("gram", "band", F.pmod("class", "blocks").alias("block"), *side("a"))
+    large = placed.select("gram", "blocks", F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("band"), *side("b"))
+    large = large.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")).drop("blocks")
+    smaller = (F.col("a_n") < F.col("b_n")) | ((F.col("a_n") == F.col("b_n")) & (F.col("a") < F.col("b")))
+    apart = F.col("a_root") != F.col("b_root")
+    if among == "loose":
+        apart = ~apart & (F.col("a_loose") | F.col("b_loose"))
+    return small.join(large, ["gram", "band", "block"]).where(smaller & apart & _may_link(percent)).select("a", "b").distinct()
+
+
 def link_documents(docs: DataFrame, key: str, text: str, ngram: int = NGRAM, percent: int = PERCENT) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` of every row.
 
@@ -141,49 +202,36 @@ def link_documents(docs: DataFrame, key: str, text: str, ngram: int = NGRAM, per
     source = keyed_text(docs, key, text)
     profiles = materialize(_profiles(source, ngram, percent), "profiles")
     worded = profiles.where("n > 0")
-    classes = worded.groupBy("class").agg(F.min("key").alias("first"), F.min_by("prefix", "key").alias("prefix"))
-    grams = classes.select("class", F.explode("prefix").alias("gram"))
-    common = grams.groupBy("gram").count().where("count > 1")
-    shared = materialize(grams.join(common, "gram"), "grams")
-    central = shared.groupBy("class").agg(F.sum("count").alias("weight"))
     firsts = worded.groupBy("class").agg(F.min("key").alias("first"))
-    wanted = central.join(firsts, "class").select("class", F.col("first").alias("key"))
-    sets = materialize(_signatures(source.join(wanted, "key"), ngram), "sets").dropDuplicates(["class"])
-    sets = sets.join(central, "class")
-
-    member = lambda side, *more: [F.col(c).alias(f"{side}_{c}") for c in ("n", "bits", *more)]
-    met = shared.join(sets.select("class", "n", "bits", "weight"), "class")
-    centre = met.groupBy("gram").agg(F.max(F.struct("weight", "class", "n", "bits")).alias("c"))
+    grams = worded.select("key", F.explode("prefix").alias("gram"))
+    common = grams.groupBy("gram").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least < most").select("gram")
+    shared = materialize(grams.join(common, "gram", "left_semi").join(firsts.select(F.col("first").alias("key"), "class"), "key").select("gram", "class").distinct(), "grams")
+    counts = shared.groupBy("gram").count()
+    weights = shared.join(counts, "gram").groupBy("class").agg(F.sum("count").alias("weight"))
+    classes = materialize(worded.join(firsts.withColumnRenamed("first", "key"), ["class", "key"]).select("class", F.col("key").alias("first"), "n", "bits", "fine").join(weights, "class"), "classes")
+
+    met = shared.join(classes.select("class", "n", "weight"), "class")
+    centre = met.groupBy("gram").agg(F.max(F.struct("weight", "class", "n")).alias("c"))
     stars = (
-        met.select("gram", F.col("class").alias("a"), *member("a"))
-        .join(centre.select("gram", F.col("c.class").alias("b"), F.col("c.n").alias("b_n"), F.col("c.bits").alias("b_bits")), "gram")
-        .where((F.col("a") != F.col("b")) & _may_link(percent))
-        .select("a", "b")
+        met.join(centre, "gram")
+        .where((F.col("class") != F.col("c.class")) & (100 * F.least("n", "c.n") >= percent * F.greatest("n", "c.n")))
+        .select(F.col("class").alias("a"), F.col("c.class").alias("b"), F.col("c.weight").alias("weight"))
         .distinct()
     )
-    spokes = materialize(_linked(stars, sets, percent), "spokes")
-    roots = (
-        spokes.select("a", "b").union(spokes.select(F.col("b").alias("a"), "b"))
-        .join(central.select(F.col("class").alias("b"), "weight"), "b")
-        .groupBy(F.col("a").alias("class"))
-        .agg(F.max(F.struct("weight", "b")).alias("r"))
-        .select("class", F.col("r.b").alias("root"))
-    )
-    placed = met.join(roots, "class", "left").withColumns(
-        {
-            "root": F.coalesce("root", "class"),
-            "band": F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent)).cast("long"),
-            "blocks": F.ceil(F.col("count") / BLOCK).cast("long"),
-        }
-    )
-    small = placed.select("gram", "band", F.pmod("class", "blocks").alias("block"), F.col("class").alias("a"), *member("a", "root"))
-    large = placed.select(
-        "gram", F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("band"), "blocks", F.col("class").alias("b"), *member("b", "root")
-    ).select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
-    smaller = (F.col("a_n") < F.col("b_n")) | ((F.col("a_n") == F.col("b_n")) & (F.col("a") < F.col("b")))
-    pairs = small.join(large.drop("blocks"), ["gram", "band", "block"]).where(smaller & (F.col("a_root") != F.col("b_root")) & _may_link(percent))
-    links = spokes.union(_linked(pairs.select("a", "b").distinct(), sets, percent))
-    found = components(links, firsts)
-    grouped = profiles.select("key", "class", "n").join(firsts, "class", "left").join(found, "class", "left")
+    side = lambda name: classes.select(F.col("class").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("n", "bits")))
+    near = stars.join(side("a"), "a").join(side("b"), "b").where(_may_link(percent))
+    spokes = materialize(_finer(near.groupBy("a").agg(F.max_by("b", F.struct("weight", "b")).alias("b")), classes, percent), "spokes")
+    roots = spokes.select("a", "b").union(spokes.select("b", "b").distinct()).groupBy(F.col("a").alias("class")).agg(F.min("b").alias("root"))
+    described = shared.join(classes.select("class", "n", "bits"), "class").join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
+    across = materialize(_finer(_tile_pairs(described.withColumn("loose", F.lit(False)), percent, "centres"), classes, percent), "pairs")
+    sets = materialize(_sets(source, classes, spokes.union(across), ngram), "sets")
+    links = materialize(_linked(spokes.union(across).distinct(), sets, percent), "links")
+    # A class that fails its own centre may still be linked to others around it. Their sets are at hand.
+    failed = spokes.join(links, ["a", "b"], "left_anti").select(F.col("a").alias("class"), F.lit(True).alias("failed"))
+    again = described.join(failed, "class", "left").withColumn("loose", F.coalesce("failed", F.lit(False))).drop("failed")
+    within = _finer(_tile_pairs(again, percent, "loose"), classes, percent)
+    links = links.union(_linked(within, sets, percent))
+    found = components(links, classes)
+    grouped = profiles.select("key", "class", "n").join(firsts.select("class", "first"), "class", "left").join(found, "class", "left")
     own = F.when(F.col("n") == 0, F.col("key")).otherwise(F.coalesce("component", "first"))
     return grouped.select(F.col("key").alias(key), F.col("n").alias("n_shingles"), own.alias("component_id"))
