@@ -35,5 +35,5 @@ def expand_copies(df: DataFrame, count_col: str = "copies", chunk: int = DEFAULT
         F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("int"))).alias("_chunk"),
     )
     size = F.least(F.lit(chunk), n - F.col("_chunk") * chunk).cast("int")
-    spread = chunks.repartition(F.col("_chunk"), *cols[:1])
+    spread = chunks.repartition(F.col("_chunk"), *cols)
     return spread.select(*cols, F.explode(F.array_repeat(F.lit(1), size)).alias("_one")).drop("_one")

@@ -4,17 +4,15 @@ A landing retry repeats a row with a later ``landed_at``. A curated table keeps
 one row per distinct row value (NULLs equal), with the first and last landing
 time and the number of landed rows merged into it.
 
-Merging is an upsert that a rerun cannot disturb: a landed row counts only if
-it landed after the last landing already merged for its value, so merging the
-same or an overlapping batch again changes nothing, while a later retry adds
-its copies. Each merge writes a new table version (see ``metalog.sinks.runs``);
-the previous version stays readable until the new one is published.
+Merging is an upsert that a rerun cannot disturb. For each row the table also
+keeps how many copies landed at which time, so batches may overlap or arrive in
+any order: merging one again changes nothing, and a late one still counts. Each
+merge writes a new table version (see ``metalog.sinks.runs``); the previous
+version stays readable until the new one is published.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,38 +24,21 @@ CURATED_KEYS = {
         "is_nullable", "column_default", "character_maximum_length", "udt_name", "captured_at",
     ],
 }
-STATE = ["first_landed_at", "last_landed_at", "copies"]
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
 def merge_landed(current: DataFrame | None, landed: DataFrame, keys: list[str]) -> DataFrame:
-    """Upsert ``landed`` rows into the curated table ``current`` (None before the first merge)."""
+    """Upsert ``landed`` rows into the curated table ``current`` (None before the first merge).
+
+    Where both sides know a landing time of a row, the larger number of copies holds.
+    """
     # Copies landing at the same instant collapse map-side before any shuffle.
-    per_landing = landed.groupBy(*keys, "landed_at").agg(F.count(F.lit(1)).alias("_n"))
+    counts = landed.groupBy(*keys, "landed_at").agg(F.count(F.lit(1)).alias("n"))
     if current is not None:
-        seen = current.select(*keys, F.col("last_landed_at").alias("_seen"))
-        joined = per_landing.join(seen, _null_safe_on(per_landing, seen, keys), "left")
-        per_landing = joined.where(
-            F.col("_seen").isNull() | (F.col("landed_at") > F.col("_seen"))
-        ).select(*[per_landing[k] for k in keys], "landed_at", "_n")
-    new = per_landing.groupBy(*keys).agg(
+        known = current.select(*keys, F.explode("landings").alias("_l")).select(*keys, "_l.landed_at", "_l.n")
+        counts = counts.unionByName(known).groupBy(*keys, "landed_at").agg(F.max("n").alias("n"))
+    return counts.groupBy(*keys).agg(
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
-        F.sum("_n").cast("bigint").alias("copies"),
-    )
-    if current is None:
-        return new
-    cur = current.select(*keys, *STATE)
-    n = new.select(*[F.col(k).alias(f"_n_{k}") for k in keys], *[F.col(s).alias(f"_n_{s}") for s in STATE])
-    on = reduce(lambda a, b: a & b, [cur[k].eqNullSafe(n[f"_n_{k}"]) for k in keys])
-    both = cur.join(n, on, "full_outer")
-    in_cur = F.col("copies").isNotNull()
-    return both.select(
-        *[F.when(in_cur, F.col(k)).otherwise(F.col(f"_n_{k}")).alias(k) for k in keys],
-        F.least("first_landed_at", "_n_first_landed_at").alias("first_landed_at"),
-        F.greatest("last_landed_at", "_n_last_landed_at").alias("last_landed_at"),
-        (F.coalesce("copies", F.lit(0)) + F.coalesce("_n_copies", F.lit(0))).cast("bigint").alias("copies"),
+        F.sum("n").cast("bigint").alias("copies"),
+        F.sort_array(F.collect_list(F.struct("landed_at", "n"))).alias("landings"),
     )

@@ -6,8 +6,8 @@ the column extract. A broadcast keeps the large side from shuffling at all, and
 it also sidesteps key skew: one warehouse source may hold a large share of all
 column rows, and a shuffle on ``source_id`` would send all of it to one task.
 
-The size is proven before broadcasting: the dimension is counted with a row cap
-(``limit(cap + 1).count()``, which stops early) and broadcast only when it fits.
+The size is proven before broadcasting: the dimension is counted, which moves one
+number per task, and broadcast only when it fits.
 Beyond the cap the plan falls back to an ordinary shuffle join, where adaptive
 execution splits skewed partitions.
 """
@@ -28,9 +28,9 @@ def broadcast_cap(df: DataFrame) -> int:
 
 
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted with an early stop)."""
+    """True when ``df`` has at most ``max_rows`` rows; each task sends only its count."""
     cap = broadcast_cap(df) if max_rows is None else max_rows
-    return df.limit(cap + 1).count() <= cap
+    return df.count() <= cap
 
 
 def join_dimension(

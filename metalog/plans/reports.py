@@ -329,15 +329,16 @@ def compat_corrected_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     ).where(F.col("change").isNotNull())
 
 
-def ancestor_paths(spark: SparkSession, base_dir: str, max_depth: int = 16) -> DataFrame:
+def ancestor_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every exported item's ancestors, nearest first, found by following parent links.
 
     Each step is one equi-join of the walkers' current names against a
     name-to-parent table (the smallest parent where a name repeats). The walk
-    ends at '' or at a name no row holds (dangling); ``max_depth`` guards
-    against cycles.
+    ends at '' or, as dangling, at a name that no row holds or that was passed
+    before, so it ends for every row however deep the hierarchy is.
     """
     objs = obj.with_identifiers(obj.catalog_objects(load_extracts(spark, base_dir)))
+    objs = runs.materialize(objs.select("name", "kind", "parent_entry"), "objects")
     parents = objs.groupBy(F.col("name").alias("_at")).agg(F.min("parent_entry").alias("_up"))
     walk = objs.select(
         F.monotonically_increasing_id().alias("_row"),
@@ -352,10 +353,9 @@ def ancestor_paths(spark: SparkSession, base_dir: str, max_depth: int = 16) -> D
     # Many walkers share one parent (every table of a schema), so the parent table is
     # broadcast when its size is proven small; otherwise adaptive execution splits the hot key.
     parents_small = fits_broadcast(parents)
-    for _ in range(max_depth):
-        if active.isEmpty():
-            break
+    while not active.isEmpty():
         stepped = join_dimension(active, parents, "_at", "left", small=parents_small)
+        stepped = stepped.withColumn("_up", F.when(~F.array_contains("ancestors", F.col("_at")), F.col("_up")))
         finished_missing = stepped.where(F.col("_up").isNull()).select(
             "_row", "name", "kind", "ancestors", "_at", F.lit(True).alias("dangling")
         )
@@ -442,12 +442,12 @@ def landing_dedup(spark: SparkSession, base_dir: str, output_root: str | None =
     """Merge the landed extracts into three curated current tables; return the curated columns.
 
     Each curated table lives under ``{root}/{table}`` as published versions;
-    the root defaults to one per landing folder, so reruns over the same
-    landing merge into the same curated tables and change nothing.
+    a caller that names a root merges into the tables that earlier calls left
+    there. Without one each call starts afresh, in a folder of its own.
     """
     from metalog.operators.curate import CURATED_KEYS, merge_landed
 
-    root = output_root or f"{runs.job_root(spark, 'landing_dedup')}/{base_dir.rstrip('/').rsplit('/', 1)[-1]}"
+    root = output_root or f"{runs.job_root(spark, 'landing_dedup')}/{runs.new_run_id()}"
     result = None
     for table, keys in CURATED_KEYS.items():
         table_root = f"{root}/{table}"
@@ -456,25 +456,23 @@ def landing_dedup(spark: SparkSession, base_dir: str, output_root: str | None =
         merged = merge_landed(current, read_table(spark, base_dir, table), keys)
         path = runs.write_run(merged, table_root, "parquet")
         if table == "info_columns":
-            result = spark.read.parquet(path).drop("last_landed_at")
+            result = spark.read.parquet(path).drop("last_landed_at", "landings")
     return result
 
 
 def stale_sources_report(spark: SparkSession, base_dir: str, max_age_hours: float = 24.0) -> DataFrame:
-    """Registered databases whose newest extract lags the newest capture of all sources.
+    """Registered databases that lack an extract or whose oldest extract lags the newest capture of all.
 
     A FULL sync deletes the entries of a database whose extracts did not
-    arrive, so a source with no rows, or whose latest ``captured_at`` is more
-    than ``max_age_hours`` behind the latest capture anywhere, is flagged
-    ``stale`` before the import runs.
+    arrive. Each of the three extracts is judged by itself: ``last_captured`` is
+    the latest capture of the one that is furthest behind, null if any has no rows.
+    A source without it, or more than ``max_age_hours`` behind, is ``stale``.
     """
     ext = load_extracts(spark, base_dir)
-    captured = (
-        ext.schemata.select("source_id", "captured_at")
-        .unionByName(ext.tables.select("source_id", "captured_at"))
-        .unionByName(ext.columns.select("source_id", "captured_at"))
-    )
-    per_source = captured.groupBy("source_id").agg(F.max("captured_at").alias("last_captured"))
+    tagged = [t.select("source_id", "captured_at", F.lit(i).alias("extract")) for i, t in enumerate((ext.schemata, ext.tables, ext.columns))]
+    captured = tagged[0].unionByName(tagged[1]).unionByName(tagged[2])
+    per_extract = captured.groupBy("source_id", "extract").agg(F.max("captured_at").alias("latest"))
+    per_source = per_extract.groupBy("source_id").agg(F.when(F.count("latest") == len(tagged), F.min("latest")).alias("last_captured"))
     newest = captured.agg(F.max(F.unix_micros("captured_at"))).first()[0]
     behind = (F.lit(newest) - F.unix_micros("last_captured")) / F.lit(3_600_000_000.0)
     out = ext.sources.select("source_id", "host", "database").join(per_source, "source_id", "left")

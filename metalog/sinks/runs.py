@@ -24,7 +24,8 @@ OUTPUT_ROOT_CONF = "spark.metalog.outputRoot"
 
 
 def new_run_id() -> str:
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+    now = time.time_ns()  # read once, so that ids sort by time across a second's end
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 10**9)) + f"{now % 10**9:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def output_root(spark: SparkSession) -> str:

@@ -60,9 +60,14 @@ def _reason(value: Column, v: Column) -> Column:
 
 
 def parsed_lines(snapshot: DataFrame) -> DataFrame:
-    """Each line with its VARIANT parse ``v`` (NULL when unreadable)."""
+    """Each line with its VARIANT parse ``v`` (NULL when unreadable).
+
+    Parsing alone would ignore what follows the first value of a line. Wrapped in
+    an array with a second element, a line has two elements only if it is one value.
+    """
+    whole = F.json_array_length(F.concat(F.lit("["), F.col("value"), F.lit(",0]"))) == 2
     return snapshot.select(
-        "file_path", "line_number", "value", F.try_parse_json(F.col("value")).alias("v")
+        "file_path", "line_number", "value", F.when(whole, F.try_parse_json(F.col("value"))).alias("v")
     )
 
 

@@ -109,7 +109,7 @@ def stream_catalog_export(
     state_root: str,
     checkpoint_dir: str,
     profile: model.Profile | str = model.COMPAT,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     on_batch=None,
 ) -> StreamingQuery:

@@ -63,7 +63,7 @@ def stream_extract_validation(
     sources: DataFrame,
     state_root: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the streaming validation; progress lives in ``checkpoint_dir``."""
