@@ -33,7 +33,7 @@ NGRAM = 4
 #: Percent of the union that the intersection must reach.
 PERCENT = 85
 #: Longs of a signature; 64 bits each.
-SIGNATURE = 16
+SIGNATURE = 4
 #: Classes of a tile's block.
 BLOCK = 1_024
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
