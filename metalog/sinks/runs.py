@@ -16,11 +16,14 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 OUTPUT_ROOT_CONF = "spark.metalog.outputRoot"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def new_run_id() -> str:
@@ -48,6 +51,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(configured or f"{output_root(spark)}/_checkpoints")
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete a job's shuffle files when it ends, as its rows are read back from storage.
+
+    Otherwise they stay on the executors' disks until the garbage collector runs on the driver.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+
+
 def run_path(root: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/runs/{run_id}"
 
@@ -83,7 +100,8 @@ def write_run(
     writer = df.write.mode("errorifexists").format(fmt)
     for key, value in (options or {}).items():
         writer = writer.option(key, value)
-    writer.save(path)
+    with shuffles_freed(df.sparkSession):
+        writer.save(path)
     publish(df.sparkSession, root, run_id)
     return path
 
@@ -99,5 +117,6 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     path = f"{spark.sparkContext.getCheckpointDir().rstrip('/')}/metalog-{label}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    with shuffles_freed(spark):
+        df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
