@@ -1,15 +1,15 @@
 """Linking documents whose sets of word n-grams are nearly equal.
 
-Documents with equal sets are one class. A pair of classes that is similar enough
-must share one of the first few n-grams of their sorted sets (the prefix), which
-leaves most documents without a partner. The others meet in tiles: one n-gram, a
-band of set sizes and a block of classes, so that a very common n-gram is spread
-over many tasks. Bitmap signatures bound the overlap of a pair from above by
-counting bits; only pairs that pass are held against each other exactly.
-
-Copies of one text would give a pair for each two of them. So each class is first
-linked to the most central class under each of its n-grams, and tiles then only
-look for pairs that have no such centre in common. No link between groups is lost.
+Documents with equal sets are one class. Each set is sorted, rare n-grams first, so
+that a pair of classes that is similar enough must share one of the first few (the
+prefix), while passages that many documents hold stand behind it.
+
+Each class is first held against the most central class under its n-grams, which
+gathers groups of near copies without a pair for each two of them. Classes still in
+different components meet in tiles: one n-gram, a band of set sizes and a block of
+classes, so that a common n-gram is spread over many tasks. Bitmap signatures bound
+the overlap of a pair from above by counting bits; only pairs that pass are held
+against each other exactly. No link between components is lost.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from metalog.sinks.runs import materialize
 
 from .columns import byte_slices, keyed_text
-from .word_hashes import LENGTHS, hash_runs, hash_words, mix
+from .word_hashes import hash_runs, hash_words, mix
 
 NGRAM = 4
 #: Percent of the union that the intersection must reach.
@@ -36,20 +36,48 @@ PERCENT = 85
 SIGNATURE = 4
 #: Classes of a tile's block.
 BLOCK = 1_024
+#: Bits of an n-gram's number that choose its counter.
+COUNTER_BITS = 18
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
-def ngram_set(text: str | None, n: int = NGRAM) -> np.ndarray:
-    """Sorted distinct numbers of the n-grams; a shorter text is one n-gram, one without words has none.
-
-    N-grams of long words come first. They are rarely shared by chance, so that a
-    prefix of the set tells more than one in any other order.
-    """
+def ngram_numbers(text: str | None, n: int = NGRAM) -> np.ndarray:
+    """Distinct 56-bit numbers of the n-grams; a shorter text is one n-gram, one without words has none."""
     words = hash_words((text or "").encode().translate(LOWER))
     n = max(1, min(n, len(words)))
-    runs = hash_runs(words, n)
-    length = sum(((words & LENGTHS)[i : i + len(runs)] for i in range(n)), np.zeros(len(runs), np.uint64))
-    return np.unique((np.uint64(255) - np.minimum(length, np.uint64(255))) << np.uint64(56) | (runs + np.uint64(n)) >> np.uint64(8))
+    return np.unique((hash_runs(words, n) + np.uint64(n)) >> np.uint64(8))
+
+
+def _counter(numbers: np.ndarray) -> np.ndarray:
+    return (numbers >> np.uint64(56 - COUNTER_BITS)).astype(np.int64)
+
+
+def ngram_set(text: str | None, n: int, levels: np.ndarray) -> np.ndarray:
+    """Sorted distinct n-grams; the first byte of each is its level, so that rare ones come first."""
+    numbers = ngram_numbers(text, n)
+    return np.sort(levels[_counter(numbers)] << np.uint64(56) | numbers)
+
+
+def frequency_levels(source: DataFrame, ngram: int) -> np.ndarray:
+    """How common the n-grams of each counter are in all texts, in 256 steps of a logarithmic scale.
+
+    N-grams share counters, so the table has a fixed size. Any table gives the same
+    links; a good one leaves fewer pairs to compare.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTER_BITS, np.int64)
+        for part in (p for b in batches for p in byte_slices(b)):
+            found = np.concatenate([_counter(ngram_numbers(t, ngram)) for t in part.column("text").to_pylist()])
+            counts += np.bincount(found, minlength=len(counts))
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["counter", "count"])
+
+    level = F.least(F.lit(255), F.floor(8 * F.log2(F.sum("count").cast("double")))).cast("int")
+    counted = materialize(source.select("text").mapInArrow(run, "counter long, count long").groupBy("counter").agg(level.alias("level")), "levels").toPandas()
+    levels = np.zeros(1 << COUNTER_BITS, np.uint64)
+    levels[counted["counter"].to_numpy(np.int64)] = counted["level"].to_numpy(np.uint64)
+    return levels
 
 
 def signature(grams: np.ndarray, size: int) -> np.ndarray:
@@ -61,7 +89,7 @@ def signature(grams: np.ndarray, size: int) -> np.ndarray:
     return np.packbits((np.bincount(places, minlength=size) & 1).astype(np.uint8), bitorder="little")
 
 
-def _profiles(source: DataFrame, ngram: int, percent: int) -> DataFrame:
+def _profiles(source: DataFrame, ngram: int, percent: int, levels: np.ndarray) -> DataFrame:
     """``key``, ``class`` (equal for equal sets), ``n``, signatures and ``prefix`` of each document's set.
 
     ``bits`` is a signature of fixed size. It tells little about a set with more
@@ -71,7 +99,7 @@ def _profiles(source: DataFrame, ngram: int, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in byte_slices(b)):
-            sets = [ngram_set(t, ngram) for t in part.column("text").to_pylist()]
+            sets = [ngram_set(t, ngram, levels) for t in part.column("text").to_pylist()]
             prefixes = [s[: len(s) - -(-percent * len(s) // 100) + 1].view(np.int64) if len(s) else s.view(np.int64) for s in sets]
             numbers = [int(mix(s).sum()) & (1 << 64) - 1 for s in sets]
             bits = [signature(x, 64 * SIGNATURE).view(np.int64) for x in sets]
@@ -91,14 +119,15 @@ def _profiles(source: DataFrame, ngram: int, percent: int) -> DataFrame:
     return source.mapInArrow(run, f"key {kind}, class long, n long, bits array<long>, fine binary, prefix array<long>")
 
 
-def _sets(source: DataFrame, classes: DataFrame, pairs: DataFrame, ngram: int) -> DataFrame:
+def _sets(source: DataFrame, classes: DataFrame, pairs: DataFrame, ngram: int, levels: np.ndarray) -> DataFrame:
     """``class`` and its whole set, ``grams``, for the classes in ``pairs``."""
     paired = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-    wanted = classes.select("class", F.col("first").alias("key")).join(paired, "class", "left_semi")
+    # Stored, its size is known: Spark sends a short list to the texts and shuffles them only for a long one.
+    wanted = materialize(classes.select("class", F.col("first").alias("key")).join(paired, "class", "left_semi"), "wanted")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in byte_slices(b)):
-            sets = pa.array([ngram_set(t, ngram).tobytes() for t in part.column("text").to_pylist()], pa.binary())
+            sets = pa.array([ngram_set(t, ngram, levels).tobytes() for t in part.column("text").to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([part.column("class"), sets], names=["class", "grams"])
 
     return source.join(wanted, "key").select("class", "text").mapInArrow(run, "class long, grams binary")
@@ -169,27 +198,25 @@ def components(links: DataFrame, nodes: DataFrame) -> DataFrame:
             return labels.select("class", "component")
 
 
-def _tile_pairs(members: DataFrame, percent: int, among: str) -> DataFrame:
-    """Pairs (``a``, ``b``) of classes that share an n-gram of their prefixes, whose signatures may link and that must be compared.
+def _tile_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of classes that share an n-gram of their prefixes, whose signatures may link, of different components.
 
-    ``members`` has a row for each n-gram and class. ``among`` says which pairs:
-    "centres" for classes of different centres, "loose" for those of one centre to
-    which either is not linked. Within an n-gram, a class meets those of its own size band and the next in blocks: it
-    stays in its own block and is sent to all blocks of the smaller side.
+    ``members`` has a row for each n-gram and class; ``root`` is the component. Most
+    classes under an n-gram belong to one component and need not meet each other.
+    Each stays in one block; the guests from other components are sent to all blocks
+    of their own size band and its neighbours.
     """
-    groups = members.groupBy("gram").agg(F.count("*").alias("count"), F.min("root").alias("least"), F.max("root").alias("most"), F.max("loose").alias("any"))
-    open_groups = groups.where("any" if among == "loose" else "least < most").select("gram", F.ceil(F.col("count") / BLOCK).cast("long").alias("blocks"))
+    held = members.groupBy("gram", "root").count()
+    groups = held.groupBy("gram").agg(F.sum("count").alias("count"), F.count("*").alias("roots"), F.max_by("root", F.struct("count", "root")).alias("main"))
+    mixed = groups.where("roots > 1").select("gram", "main", F.ceil(F.col("count") / BLOCK).cast("long").alias("blocks"))
     band = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent)).cast("long")
-    placed = members.join(open_groups, "gram").withColumn("band", band)
-    side = lambda name: [F.col("class").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("n", "bits", "root", "loose"))]
-    small = placed.select("gram", "band", F.pmod("class", "blocks").alias("block"), *side("a"))
-    large = placed.select("gram", "blocks", F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("band"), *side("b"))
-    large = large.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")).drop("blocks")
-    smaller = (F.col("a_n") < F.col("b_n")) | ((F.col("a_n") == F.col("b_n")) & (F.col("a") < F.col("b")))
-    apart = F.col("a_root") != F.col("b_root")
-    if among == "loose":
-        apart = ~apart & (F.col("a_loose") | F.col("b_loose"))
-    return small.join(large, ["gram", "band", "block"]).where(smaller & apart & _may_link(percent)).select("a", "b").distinct()
+    placed = members.join(mixed, "gram").select("*", band.alias("band"), (F.col("root") != F.col("main")).alias("guest"))
+    side = lambda name: [F.col("class").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("n", "bits", "root", "guest"))]
+    staying = placed.select("gram", "band", F.pmod("class", "blocks").alias("block"), *side("b"))
+    sent = placed.where("guest").select("gram", "blocks", F.explode(F.array(*(F.col("band") + i for i in (-1, 0, 1)))).alias("band"), *side("a"))
+    sent = sent.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")).drop("blocks")
+    apart = (F.col("a_root") != F.col("b_root")) & (~F.col("b_guest") | (F.col("a") < F.col("b")))
+    return sent.join(staying, ["gram", "band", "block"]).where(apart & _may_link(percent)).select("a", "b").distinct()
 
 
 def link_documents(docs: DataFrame, key: str, text: str, ngram: int = NGRAM, percent: int = PERCENT) -> DataFrame:
@@ -200,7 +227,8 @@ def link_documents(docs: DataFrame, key: str, text: str, ngram: int = NGRAM, per
     has none and is linked with nothing. Rows that repeat a key are kept.
     """
     source = keyed_text(docs, key, text)
-    profiles = materialize(_profiles(source, ngram, percent), "profiles")
+    levels = frequency_levels(source, ngram)
+    profiles = materialize(_profiles(source, ngram, percent, levels), "profiles")
     worded = profiles.where("n > 0")
     firsts = worded.groupBy("class").agg(F.min("key").alias("first"))
     grams = worded.select("key", F.explode("prefix").alias("gram"))
@@ -221,16 +249,11 @@ def link_documents(docs: DataFrame, key: str, text: str, ngram: int = NGRAM, per
     side = lambda name: classes.select(F.col("class").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("n", "bits")))
     near = stars.join(side("a"), "a").join(side("b"), "b").where(_may_link(percent))
     spokes = materialize(_finer(near.groupBy("a").agg(F.max_by("b", F.struct("weight", "b")).alias("b")), classes, percent), "spokes")
-    roots = spokes.select("a", "b").union(spokes.select("b", "b").distinct()).groupBy(F.col("a").alias("class")).agg(F.min("b").alias("root"))
-    described = shared.join(classes.select("class", "n", "bits"), "class").join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
-    across = materialize(_finer(_tile_pairs(described.withColumn("loose", F.lit(False)), percent, "centres"), classes, percent), "pairs")
-    sets = materialize(_sets(source, classes, spokes.union(across), ngram), "sets")
-    links = materialize(_linked(spokes.union(across).distinct(), sets, percent), "links")
-    # A class that fails its own centre may still be linked to others around it. Their sets are at hand.
-    failed = spokes.join(links, ["a", "b"], "left_anti").select(F.col("a").alias("class"), F.lit(True).alias("failed"))
-    again = described.join(failed, "class", "left").withColumn("loose", F.coalesce("failed", F.lit(False))).drop("failed")
-    within = _finer(_tile_pairs(again, percent, "loose"), classes, percent)
-    links = links.union(_linked(within, sets, percent))
+    links = _linked(spokes, _sets(source, classes, spokes, ngram, levels), percent)
+    roots = components(links, classes)
+    described = shared.join(classes.select("class", "first", "n", "bits"), "class").join(roots, "class", "left").withColumn("root", F.coalesce("component", "first"))
+    across = materialize(_finer(_tile_pairs(described, percent), classes, percent), "pairs")
+    links = links.union(_linked(across, _sets(source, classes, across, ngram, levels), percent))
     found = components(links, classes)
     grouped = profiles.select("key", "class", "n").join(firsts.select("class", "first"), "class", "left").join(found, "class", "left")
     own = F.when(F.col("n") == 0, F.col("key")).otherwise(F.coalesce("component", "first"))

@@ -9,8 +9,6 @@ import numpy as np
 BLANKS = b" \t\n\x0b\f\r"
 #: Bytes hashed at once; a longer text is taken in parts, cut between words.
 PART = 1 << 20
-#: The bits of a word's number that hold its length, and the greatest length they can tell.
-LENGTHS = np.uint64(63)
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
@@ -41,10 +39,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def hash_words(text: bytes) -> np.ndarray:
-    """One number for each word (bytes between white space), equal for equal words everywhere.
-
-    Its lowest bits hold the word's length, up to LENGTHS.
-    """
+    """One number for each word (bytes between white space), equal for equal words everywhere."""
     parts, start = [], 0
     while start < len(text):
         stop = start + PART
@@ -65,7 +60,7 @@ def _hash_part(text: bytes) -> np.ndarray:
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(numbers[raw] * powers[: len(raw)], out=sums[1:])
     lengths = (ends - starts).astype(np.uint64)
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + lengths) & ~LENGTHS | np.minimum(lengths, LENGTHS)
+    return mix((sums[ends] - sums[starts]) * inverse[starts] + lengths)
 
 
 def hash_runs(words: np.ndarray, length: int) -> np.ndarray:
