@@ -274,18 +274,41 @@ def scope_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def relation_changes(exported: DataFrame, stored: DataFrame, databases: DataFrame) -> DataFrame:
+    """Per ``source_id``: how many relations only the export holds and how many only the stored catalog holds.
+
+    ``exported`` and ``databases`` have ``name`` and ``source_id``, ``stored`` has ``name``. A stored
+    relation belongs to the database that its name starts with; without one its source is NULL.
+    """
+    new = exported.groupBy("name").agg(F.min("source_id").alias("source_id"), F.lit(True).alias("exported"))
+    old = stored.select("name").distinct().withColumn("stored", F.lit(True))
+    one_sided = new.join(old, "name", "full_outer").where("exported IS NULL OR stored IS NULL")
+    counts = one_sided.groupBy("source_id", F.substring_index("name", "/database_schemas/", 1).alias("database")).agg(
+        F.count("exported").alias("relations_added"), F.count("stored").alias("relations_removed")
+    )
+    owners = databases.groupBy(F.col("name").alias("database")).agg(F.min("source_id").alias("owner"))
+    return counts.join(owners, "database", "left").groupBy(F.coalesce("source_id", "owner").alias("source_id")).agg(
+        F.sum("relations_added").alias("relations_added"), F.sum("relations_removed").alias("relations_removed")
+    )
+
+
 def schema_drift_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per database: relations whose columns changed against the stored catalog, and how.
+    """Per database: relations added and removed against the stored catalog, and column changes in the others.
 
-    Built on ``field_changes``, which carries each relation's source through
-    from the export.
+    ``relations`` counts those on both sides whose columns changed. Stored relations of
+    databases that are no longer exported stand under a NULL ``source_id``.
     """
-    changes = _field_changes(spark, base_dir)
     change = F.col("change")
-    return changes.groupBy("source_id").agg(
+    columns = _field_changes(spark, base_dir).groupBy("source_id").agg(
         F.countDistinct("name").alias("relations"),
-        F.count(F.when(change == "added", 1)).alias("added"),
-        F.count(F.when(change == "removed", 1)).alias("removed"),
-        F.count(F.when(change == "changed", 1)).alias("changed"),
-        F.count(F.when(change == "ambiguous", 1)).alias("ambiguous"),
+        *(F.count(F.when(change == c, 1)).alias(c) for c in ("added", "removed", "changed", "ambiguous")),
     )
+    objects = obj.export_rows(load_extracts(spark, base_dir), model.COMPAT, kinds=("database", "table", "view"))
+    is_database = F.col("kind") == "database"
+    kinds = [f"/{model.SYSTEM}-{k}" for k in ("table", "view")]
+    stored = _stored(spark, base_dir).items.where(F.col("entry_type").endswith(kinds[0]) | F.col("entry_type").endswith(kinds[1]))
+    named = objects.select("name", "source_id", "kind")
+    relations = relation_changes(named.where(~is_database), stored, named.where(is_database))
+    both = columns.alias("c").join(relations.alias("r"), F.col("c.source_id").eqNullSafe(F.col("r.source_id")), "full_outer")
+    counts = ("relations", "added", "removed", "changed", "ambiguous", "relations_added", "relations_removed")
+    return both.select(F.coalesce("c.source_id", "r.source_id").alias("source_id"), *(F.coalesce(c, F.lit(0)).alias(c) for c in counts))

@@ -26,3 +26,25 @@ def test_schema_drift_sums_field_changes(spark, data_root):
     for change in ("added", "removed", "changed", "ambiguous"):
         assert sum(r[change] for r in rows) == changes[change]
     assert sum(r.relations for r in rows) == len({r.name for r in sync.field_changes(spark, base).collect()})
+
+
+def test_relations_on_one_side_count_for_their_database(spark):
+    exported = spark.createDataFrame(
+        [("h/databases/a/database_schemas/s/tables/kept", 1), ("h/databases/a/database_schemas/s/tables/new", 1)], "name string, source_id long"
+    )
+    stored = spark.createDataFrame(
+        [(f"h/databases/{n}",) for n in (
+            "a/database_schemas/s/tables/kept", "b/database_schemas/s/views/gone", "b/database_schemas/s/views/gone", "c/database_schemas/s/tables/old"
+        )],
+        "name string",
+    )
+    databases = spark.createDataFrame([("h/databases/a", 1), ("h/databases/b", 2)], "name string, source_id long")
+    found = {tuple(r) for r in sync.relation_changes(exported, stored, databases).collect()}
+    assert found == {(1, 1, 0), (2, 0, 1), (None, 0, 1)}
+
+
+def test_schema_drift_lists_relations_of_one_side(spark, data_root):
+    base = str(data_root / "sf0.001")
+    rows = sync.schema_drift_summary(spark, base).collect()
+    assert len({r.source_id for r in rows}) == len(rows)
+    assert sum(r.relations_added for r in rows) > 0 and sum(r.relations_removed for r in rows) > 0
