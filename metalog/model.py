@@ -73,6 +73,15 @@ def as_profile(profile: Profile | str) -> Profile:
     raise ValueError(f"unknown profile {profile!r}; use 'compat' or 'corrected'")
 
 
+@dataclass(frozen=True)
+class Target:
+    """Where a database's entries belong; ``group_path`` is the entry group's full path."""
+
+    project: str
+    location: str
+    group_path: str
+
+
 @dataclass(frozen=True)
 class Scope:
     """One import request's scope: the group path and the allowed type paths."""
