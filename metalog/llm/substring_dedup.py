@@ -27,15 +27,19 @@ WINDOW = 13
 SEED = 5
 
 
-def _windows_and_anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """For each window of a text: its own hash, and the hash of its anchor."""
-    words = hash_words(text)
+def _windows(words: np.ndarray) -> np.ndarray:
+    """The hash of each window of a text, given its words' hashes."""
+    return hash_runs(words, WINDOW).view(np.int64)
+
+
+def _anchors(words: np.ndarray) -> np.ndarray:
+    """The hash of each window's anchor."""
     seeds = hash_runs(words, SEED)
     n = max(0, len(words) - WINDOW + 1)
     anchors = seeds[:n].copy()
     for i in range(1, WINDOW - SEED + 1):
         np.minimum(anchors, seeds[i : i + n], out=anchors)
-    return hash_runs(words, WINDOW).view(np.int64), anchors.view(np.int64)
+    return anchors.view(np.int64)
 
 
 def _emit(
@@ -61,13 +65,13 @@ def _emit(
 
 
 def _seeded_windows(text: bytes, shared: np.ndarray) -> np.ndarray:
-    windows, anchors = _windows_and_anchors(text)
-    return windows[np.isin(anchors, shared)]
+    words = hash_words(text)
+    return _windows(words)[np.isin(_anchors(words), shared)]
 
 
 def earlier_windows(source: DataFrame) -> DataFrame:
     """``key`` and ``windows``: hashes of the windows that also start in a document with a smaller key."""
-    anchors = _emit(source, "anchor", lambda text, _: _windows_and_anchors(text)[1])
+    anchors = _emit(source, "anchor", lambda text, _: _anchors(hash_words(text)))
     shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
     seeds = anchors.join(shared, "anchor", "left_semi").groupBy("key").agg(F.collect_list("anchor").alias("anchors"))
     # A left join keeps the shuffled texts the same as in remove_repeats, which then reads them again.
@@ -99,7 +103,7 @@ def remove_repeats(docs: DataFrame, key: str, text: str) -> DataFrame:
                 words = body.split()
                 removed = 0
                 if own.is_valid:
-                    starts = np.flatnonzero(np.isin(_windows_and_anchors(body)[0], own.values.to_numpy()))
+                    starts = np.flatnonzero(np.isin(_windows(hash_words(body)), own.values.to_numpy()))
                     edges = np.zeros(len(words) + 1, np.int64)
                     np.add.at(edges, starts, 1)
                     np.add.at(edges, starts + WINDOW, -1)

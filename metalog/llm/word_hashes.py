@@ -7,10 +7,9 @@ import functools
 import numpy as np
 
 BLANKS = b" \t\n\x0b\f\r"
-#: Bytes hashed at once; a longer text is taken in parts, cut between words.
+#: Bytes, or runs of words, hashed at once; a longer text is taken in parts, cut between words.
 PART = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
-_MASK = (1 << 64) - 1
 
 
 @functools.cache
@@ -20,6 +19,11 @@ def _tables() -> tuple[np.ndarray, np.ndarray]:
     return numbers, np.isin(np.arange(256), list(BLANKS))
 
 
+def _table_size(count: int) -> int:
+    """Numbers of powers to keep: one table serves all but the longest texts."""
+    return 1 << max(17, count.bit_length())
+
+
 @functools.lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64."""
@@ -55,8 +59,7 @@ def _hash_part(text: bytes) -> np.ndarray:
     raw = np.frombuffer(text, np.uint8)
     edges = np.flatnonzero(np.diff(blank[raw], prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
-    size = 1 << max(10, len(raw).bit_length())
-    powers, inverse = _powers(size)
+    powers, inverse = _powers(_table_size(len(raw)))
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(numbers[raw] * powers[: len(raw)], out=sums[1:])
     lengths = (ends - starts).astype(np.uint64)
@@ -68,9 +71,9 @@ def hash_runs(words: np.ndarray, length: int) -> np.ndarray:
     n = len(words) - length + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    out = np.zeros(n, np.uint64)
-    factor = _BASE
-    for i in range(length):
-        out += words[i : i + n] * np.uint64(factor)
-        factor = factor * _BASE & _MASK
-    return mix(out)
+    if n > PART:
+        return np.concatenate([hash_runs(words[i : i + PART + length - 1], length) for i in range(0, n, PART)])
+    powers, inverse = _powers(_table_size(len(words)))
+    sums = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * powers[: len(words)], out=sums[1:])
+    return mix((sums[length:] - sums[:n]) * inverse[:n] * np.uint64(_BASE))
