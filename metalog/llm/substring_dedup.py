@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metalog.sinks.runs import materialize
+
 from .columns import byte_slices
 from .word_hashes import hash_runs, hash_words
 
@@ -70,15 +72,20 @@ def _seeded_windows(text: bytes, shared: np.ndarray) -> np.ndarray:
 
 
 def earlier_windows(source: DataFrame) -> DataFrame:
-    """``key`` and ``windows``: hashes of the windows that also start in a document with a smaller key."""
-    anchors = _emit(source, "anchor", lambda text, _: _anchors(hash_words(text)))
+    """``key`` and ``windows``: hashes of the windows that also start in a document with a smaller key.
+
+    The shared anchors and the result are written down, so that each step's shuffle files can go
+    before the next one makes its own.
+    """
+    texts = source.select("key", "text")
+    anchors = _emit(texts, "anchor", lambda text, _: _anchors(hash_words(text)))
     shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
     seeds = anchors.join(shared, "anchor", "left_semi").groupBy("key").agg(F.collect_list("anchor").alias("anchors"))
-    # A left join keeps the shuffled texts the same as in remove_repeats, which then reads them again.
-    windows = _emit(source.join(seeds, "key", "left"), "window", _seeded_windows, "anchors")
-    first = windows.groupBy("window").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
-    later = windows.join(first.drop("last"), "window").where(F.col("first") < F.col("key"))
-    return later.groupBy("key").agg(F.collect_list("window").alias("windows"))
+    seeds = materialize(seeds, "shared-anchors")
+    windows = _emit(texts.join(seeds, "key"), "window", _seeded_windows, "anchors")
+    first = windows.groupBy("window").agg(F.min("key").alias("first"))
+    later = windows.join(first, "window").where(F.col("first") < F.col("key"))
+    return materialize(later.groupBy("key").agg(F.collect_list("window").alias("windows")), "repeated-windows")
 
 
 def remove_repeats(docs: DataFrame, key: str, text: str) -> DataFrame:
