@@ -66,9 +66,15 @@ def _emit(
     return df.mapInArrow(run, f"{name} long, key {key}")
 
 
+def _among(numbers: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which of ``numbers`` are in ``wanted``, which is not empty; for short lists faster than numpy's own test."""
+    wanted = np.sort(wanted)
+    return wanted[np.minimum(np.searchsorted(wanted, numbers), len(wanted) - 1)] == numbers
+
+
 def _seeded_windows(text: bytes, shared: np.ndarray) -> np.ndarray:
     words = hash_words(text)
-    return _windows(words)[np.isin(_anchors(words), shared)]
+    return _windows(words)[_among(_anchors(words), shared)]
 
 
 def earlier_windows(source: DataFrame) -> DataFrame:
@@ -110,7 +116,7 @@ def remove_repeats(docs: DataFrame, key: str, text: str) -> DataFrame:
                 words = body.split()
                 removed = 0
                 if own.is_valid:
-                    starts = np.flatnonzero(np.isin(_windows(hash_words(body)), own.values.to_numpy()))
+                    starts = np.flatnonzero(_among(_windows(hash_words(body)), own.values.to_numpy()))
                     edges = np.zeros(len(words) + 1, np.int64)
                     np.add.at(edges, starts, 1)
                     np.add.at(edges, starts + WINDOW, -1)
