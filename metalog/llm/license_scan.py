@@ -11,6 +11,7 @@ shuffled and one document's text never meets another's.
 from __future__ import annotations
 
 import json
+import re
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,12 @@ BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general publi
 GATES = ["licen", "gpl", "permission", "redistribution", "public domain", "creative", "rights reserved", "proprietary and",
          "reproduced", "openssl", "apache", "university of", "perl itself", "for good", "whatever", "extent possible",
          "cc by", "cc-by", "cc0", "cc zero", "bsd", "-1.", "-2.", "-3."]
+#: Regexes of words with two spellings, and the words they stand for.
+SPELLINGS = {
+    "licen[sc]ed?": ["license", "licence", "licensed", "licenced"],
+    "unlicen[sc]e": ["unlicense", "unlicence"],
+    "licen[sc]e": ["license", "licence"],
+}
 #: How sure a detection of each section is.
 CERTAINTY = {"notice": 1.0, "named version": 0.95, "short id": 0.8, "name": 0.9, "weak sign": 0.4}
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -48,11 +55,11 @@ def read_rules() -> list[tuple[str, str, int, float]]:
 
 def _keyword(regex: str) -> list[str]:
     """The literal words that a signature can start with."""
-    first, second = regex.split(" ")[:2]
-    for form, words in (("licen[sc]ed?", ["license", "licence", "licensed", "licenced"]), ("unlicen[sc]e", ["unlicense", "unlicence"]), ("licen[sc]e", ["license", "licence"])):
-        if second == form:
-            return [f"{first} {w}" for w in words]
-    return [f"{first} {second}"]
+    first, second, *rest = regex.split(" ")
+    found = [f"{first} {w}" for w in SPELLINGS.get(second, [second])]
+    if not all(re.fullmatch("[a-z0-9]+ [a-z0-9]+", k) for k in found) or (rest and rest[0][:1] in "?*{"):
+        raise ValueError(f"a signature must start with two literal words: {regex}")
+    return found
 
 
 def _rule_map() -> Column:

@@ -109,6 +109,18 @@ def test_licences(docs, texts):
     assert labels["licensed under the GNU General Public License, version 3"] == "gpl,gpl-3.0"
 
 
+def test_a_version_keeps_its_licence_label(spark):
+    wanted = {"Llama 2 Community License": "llama", "Apache License 1.1": "apache,apache-1.1", "Apache Software License, Version 1.0": "apache-1.0"}
+    found = license_scan.scan_licenses(spark.createDataFrame([(t,) for t in wanted], "text string"), "text", "text")
+    assert {r.text: r.labels for r in found.collect()} == wanted
+
+
+@pytest.mark.parametrize("regex", ["apache (software )?licen[sc]e", "llama (2 |3 )?community", "share non ?commercial"])
+def test_a_signature_must_start_with_two_literal_words(regex):
+    with pytest.raises(ValueError, match="two literal words"):
+        license_scan._keyword(regex)
+
+
 def test_quality_counts(docs, texts):
     found = {r.doc_id: r for r in quality_rules.judge(docs, "doc_id", "text").collect()}
     for i, text in texts.items():
