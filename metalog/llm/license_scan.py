@@ -1,8 +1,9 @@
 """Licence scan: ordered signature rules over the words of each document.
 
 ``license_rules.txt`` lists the signatures. Each starts with two literal words,
-its keyword. A document without any licence word is passed over; in the others,
-only places where a keyword stands are held against the regexes of that keyword.
+its keyword. A document without any word that signatures need is passed over; in the
+others, only places where a keyword stands are held against the regexes of that
+keyword.
 A detection inside a longer one is dropped, and of two over the same words the
 more telling rule stays. Everything happens within the row, so nothing is
 shuffled and one document's text never meets another's.
@@ -19,16 +20,14 @@ from pyspark.sql import functions as F
 
 #: Phrases whose every place is reported, inside longer detections too.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: A text with none of these, in lower case, holds no signature.
-GATES = ["licen", "gpl", "permission", "redistribution", "public domain", "creative", "rights reserved", "proprietary and",
-         "reproduced", "openssl", "apache", "university of", "perl itself", "for good", "whatever", "extent possible",
-         "cc by", "cc-by", "cc0", "cc zero", "bsd", "-1.", "-2.", "-3."]
 #: Regexes of words with two spellings, and the words they stand for.
 SPELLINGS = {
     "licen[sc]ed?": ["license", "licence", "licensed", "licenced"],
     "unlicen[sc]e": ["unlicense", "unlicence"],
     "licen[sc]e": ["license", "licence"],
 }
+#: Words too common to tell a text with a signature from others.
+EVERYDAY = frozenset("for good itself later only otherwise provided public released shall software terms used version".split())
 #: How sure a detection of each section is.
 CERTAINTY = {"notice": 1.0, "named version": 0.95, "short id": 0.8, "name": 0.9, "weak sign": 0.4}
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -36,8 +35,6 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 REACH = 32
 #: Everything but word characters, once A-Z is lower case.
 GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: The same in a text that still has capitals.
-GAPS_ANY_CASE = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def read_rules() -> list[tuple[str, str, int, float]]:
@@ -62,6 +59,16 @@ def _keyword(regex: str) -> list[str]:
     return found
 
 
+def _needed(regex: str) -> list[str]:
+    """Words of which every text with the signature has one."""
+    # A group may be left out, and a word before an optional space may be joined to the next.
+    words = re.sub(r"\([^()]*\)", "()", regex).replace(" ?", "?").split(" ")
+    for form, spelled in SPELLINGS.items():
+        if form in words:
+            return spelled
+    return [max((w for w in words if re.fullmatch("[a-z0-9]+", w)), key=lambda w: (w not in EVERYDAY, len(w)))]
+
+
 def _rule_map() -> Column:
     """The signatures by keyword, as one constant."""
     by_keyword: dict[str, list[dict]] = {}
@@ -81,17 +88,13 @@ def scan_licenses(docs: DataFrame, key: str, text: str) -> DataFrame:
     each one kept. A null or empty text has no words and no detection.
     """
     none = F.array().cast("array<string>")
-    gate = F.lower("text")
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    counted = rows.select(
+    every = rows.select("key", F.array_remove(F.split(F.translate("text", CAPITALS, CAPITALS.lower()), GAPS), "").alias("words"))
+    needed = F.array(*map(F.lit, sorted({w for _, regex, _, _ in read_rules() for w in _needed(regex)})))
+    split = every.select(
         "key",
-        F.size(F.array_remove(F.split("text", GAPS_ANY_CASE), "")).cast("long").alias("n_words"),
-        F.when(F.greatest(*(gate.contains(g) for g in GATES)), F.col("text")).alias("text"),
-    )
-    split = counted.select(
-        "key",
-        "n_words",
-        F.coalesce(F.array_remove(F.split(F.translate("text", CAPITALS, CAPITALS.lower()), GAPS), ""), none).alias("words"),
+        F.size("words").cast("long").alias("n_words"),
+        F.when(F.arrays_overlap("words", needed), F.col("words")).otherwise(none).alias("words"),
     )
     rules = _rule_map()
     keywords = F.map_keys(rules)

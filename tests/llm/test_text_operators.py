@@ -109,8 +109,19 @@ def test_licences(docs, texts):
     assert labels["licensed under the GNU General Public License, version 3"] == "gpl,gpl-3.0"
 
 
+def test_every_licence_signature_is_found_alone(spark):
+    rows = []
+    for label, regex, _, _ in license_scan.read_rules():
+        full = re.sub(r"\.\{\d+,\d+\}\?", "some name ", regex).replace("[sc]", "c").replace("  ", " ")
+        longest = re.sub(r"\(([^|)]*)[^)]*\)\??", r"\1", full).replace("?", "")
+        shortest = re.sub(r" ?\w\?| \?", "", re.sub(r"\([^)]*\)\?", "", re.sub(r"\(([^|)]*)\|[^)]*\)(?!\?)", r"\1", full)))
+        rows += [(label, form.strip().replace(" ", gap)) for form in (longest, shortest) for gap in (" ", "-", "\n", " \n * ")]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "label string, text string").select(F.struct("label", "text").alias("key"), "text"), "key", "text")
+    assert [(r.key, r.labels) for r in found.collect() if r.key.label not in r.labels.split(",") or not r.score] == []
+
+
 def test_a_version_keeps_its_licence_label(spark):
-    wanted = {"Llama 2 Community License": "llama", "Apache License 1.1": "apache,apache-1.1", "Apache Software License, Version 1.0": "apache-1.0"}
+    wanted = {"Llama 2 Community License": "llama", "Apache License 1.1": "apache,apache-1.1", "Apache Software License, Version 1.0": "apache-1.0", "MPL 2.0": "mpl-2.0"}
     found = license_scan.scan_licenses(spark.createDataFrame([(t,) for t in wanted], "text string"), "text", "text")
     assert {r.text: r.labels for r in found.collect()} == wanted
 
