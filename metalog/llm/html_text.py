@@ -28,6 +28,8 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose text is never shown as text.
 HIDDEN = frozenset("script style head title noscript template textarea select option button iframe svg object".split())
+#: Elements that can stand in a head; any other ends it, and so does text.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: A start tag of the key ends an open element of these kinds.
 CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: An open paragraph ends where one of these begins.
@@ -70,7 +72,13 @@ class _Reader(HTMLParser):
         self.hidden -= sum(t in HIDDEN for t, _, _ in self.open[at:])
         del self.open[at:]
 
+    def _end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self._pop(-1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in BLOCKS:
             self._flush()
             closing = CLOSES.get(tag, set()) | ({"p"} if tag in ENDS_PARAGRAPH else set())
@@ -100,6 +108,8 @@ class _Reader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and data.strip():
+            self._end_head()
         if not self.hidden:
             self.text.append(data)
             if any(t == "a" for t, _, _ in self.open[-3:]):

@@ -217,3 +217,9 @@ def test_main_text_of_held_out_layouts(spark):
     page = "<html><nav><a>menu</a></nav><article><h1>A &amp; b</h1><p>One  line<br>goes on.<p>Two.</article><div class='comments'><p>Reader says.</p></div><footer>&copy; x</footer>"
     rows = spark.createDataFrame([(1, page), (2, None), (3, ""), (4, "<script>x</script>")], "page_id long, html string")
     assert {r.page_id: r.text for r in html_text.extract_text(rows, "page_id", "html").collect()} == {1: "A & b\nOne line goes on.\nTwo.", 2: "", 3: "", 4: ""}
+
+
+@pytest.mark.parametrize("start", ["<body>", "<div>", "<img src=x>", ""])
+def test_a_head_without_end_tag_hides_no_text(start):
+    page = f"<html><head><meta charset=utf-8><title>Name</title><style>p {{}}</style>\n{start}First words.<p>More words.</p></html>"
+    assert [text for text, _, _ in html_text.read_blocks(page)] == ["First words.", "More words."]
