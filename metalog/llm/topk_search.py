@@ -41,37 +41,47 @@ def _dense(weights: pd.Series, width: int) -> np.ndarray:
 
 
 def best_of_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` best rows of one block for each query, ties to the smaller id, never the query itself."""
+    """The ``k`` best ids of one block for each query, ties to the smaller id, never the query's own.
+
+    Where an id has several vectors, the best pair of vectors counts.
+    """
     rows = rows.sort_values("id", ignore_index=True)
     width = max(map(len, [*queries.weights, *rows.weights]), default=0)
     q, terms = _dense(queries.weights, width), np.ascontiguousarray(_dense(rows.weights, width).T)
-    ids, query_ids = rows.id.to_numpy(), queries.id.to_numpy()
+    query_ids = queries.id.to_numpy()
+    ids, first = np.unique(rows.id.to_numpy(), return_index=True)
     bound = float(np.abs(q).max(initial=0)) * float(np.abs(terms).max(initial=0)) * max(width, 1)
     kind = np.float64 if bound < EXACT else np.int64
     q, terms = q.astype(kind), terms.astype(kind)
     postings = [np.flatnonzero(t) for t in terms]
-    take = min(k + 1, len(ids))  # one more, as the query may be among them
     found = []
     for at in range(0, len(q), QUERIES_AT_ONCE):
         group = q[at : at + QUERIES_AT_ONCE]
-        scores = np.zeros((len(group), len(ids)), kind)
+        scores = np.zeros((len(group), len(rows)), kind)
         for term, places in enumerate(postings):
             users = np.flatnonzero(group[:, term])
-            if len(places) * 2 > len(ids):  # a full postings list is added as it lies
+            if len(places) * 2 > len(rows):  # a full postings list is added as it lies
                 for i in users:
                     scores[i] += group[i, term] * terms[term]
             elif len(places):
                 for i in users:
                     scores[i, places] += group[i, term] * terms[term, places]
+        if len(ids) < len(rows):
+            scores = np.maximum.reduceat(scores, first, axis=1)
         for i, line in enumerate(scores):
+            others = ids != query_ids[at + i]
+            line, names = line[others], ids[others]
+            take = min(k, len(line))
+            if not take:
+                continue
             least = np.partition(line, len(line) - take)[len(line) - take]
             over = np.flatnonzero(line > least)
             even = np.flatnonzero(line == least)[: take - len(over)]  # rows lie by id, so ties go to the smaller
             best = np.concatenate([over, even])
-            found.append((np.full(len(best), query_ids[at + i]), ids[best], line[best].astype(np.int64)))
+            found.append((np.full(len(best), query_ids[at + i]), names[best], line[best].astype(np.int64)))
     columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 3
     out = pd.DataFrame(dict(zip(["query_id", "id", "score"], columns, strict=True)))
-    return out[out.query_id != out.id]
+    return out.groupby(["query_id", "id"], as_index=False).score.max()
 
 
 def search(queries: DataFrame, rows: DataFrame, k: int = 20) -> DataFrame:
@@ -79,7 +89,8 @@ def search(queries: DataFrame, rows: DataFrame, k: int = 20) -> DataFrame:
 
     Both inputs come from :func:`quantized`; ids are whole numbers. A row is no
     candidate for the query of the same id. Ties go to the smaller id, empty
-    inputs give no rows.
+    inputs give no rows. An id that stands in an input more than once is one query
+    and one candidate; its score is the highest that any of its vectors reaches.
     """
     blocks = lambda df, size: max(1, -(-df.count() // size))
     n_queries, n_rows = blocks(queries, QUERY_BLOCK), blocks(rows, CANDIDATE_BLOCK)

@@ -193,6 +193,20 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert found == sorted(wanted)
 
 
+def test_repeated_ids_are_one_query_and_one_candidate(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i % 40, rng.integers(-9, 9, 5).tolist()) for i in range(100)]
+    rows += rows[:30] + [rows[0]] * 12
+    vectors = spark.createDataFrame(rows, "id long, weights array<long>")
+    found = sorted(map(tuple, topk_search.search(vectors.where("id % 10 = 0"), vectors, 7).collect()))
+    best: dict[int, dict[int, int]] = {}
+    for q, a in rows:
+        for i, b in rows:
+            if q % 10 == 0 and i != q:
+                best.setdefault(q, {})[i] = max(int(np.dot(a, b)), best.get(q, {}).get(i, -(10**9)))
+    assert found == [(q, n + 1, i, s) for q in sorted(best) for n, (i, s) in enumerate(sorted(best[q].items(), key=lambda x: (-x[1], x[0]))[:7])]
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(8)
     plain = ["".join(rng.choices("aeilnrst", k=rng.randint(2, 6))) for _ in range(600)]
