@@ -1,7 +1,8 @@
 """A training corpus from raw documents, in five stages.
 
-Toxic and poor documents go, one of each group of near copies stays, passages
-that repeat across documents are cut, and the rest is packed into sequences.
+Toxic and poor documents go, and so do poor lines of the others; one of each group
+of near copies stays, passages that repeat across documents are cut, and the rest
+is packed into sequences.
 Each stage reads what the one before it has written.
 """
 
@@ -24,8 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return quality_rules.keep_clean(docs, "text")
+    """Documents that pass the quality rules, without their menu, junk and boilerplate lines."""
+    return quality_rules.keep_clean(docs, "text", "n_chars" if "n_chars" in docs.columns else None)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

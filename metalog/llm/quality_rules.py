@@ -45,8 +45,9 @@ def line_passes(line: Column, any_symbol: Column) -> Column:
 
 
 def with_quality(docs: DataFrame, text: str) -> DataFrame:
-    """``row``, a struct of all columns, and ``quality``, the counts and the verdict of the rules.
+    """``row``, a struct of all columns, ``quality``, the counts and the verdict of the rules, and ``cleaned``.
 
+    ``cleaned`` is the text without the lines that fail, null if none does.
     Fields: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a
     word that equal an earlier line), ``n_repeat_words`` (words in windows of eight
     that stand twice or more), ``base_failed`` and ``kept``. A null or empty text has
@@ -61,6 +62,7 @@ def with_quality(docs: DataFrame, text: str) -> DataFrame:
     )
     step = step.select(
         "row",
+        "body",
         "lines",
         F.array_distinct("lines").alias("distinct_lines"),
         F.size("words").cast("long").alias("n_words"),
@@ -72,12 +74,14 @@ def with_quality(docs: DataFrame, text: str) -> DataFrame:
         ).alias("windows"),
     )
     length = lambda column: F.length(F.array_join(column, ""))
+    step = step.withColumn("failed", F.filter("distinct_lines", lambda x: ~line_passes(x, F.col("n_symbols") > 0)))
     step = step.withColumns(
         {
             "n_dup_lines": (F.size("lines") - F.size("distinct_lines")).cast("long"),
-            "kept_share": length(F.filter("distinct_lines", lambda x: line_passes(x, F.col("n_symbols") > 0))) / F.greatest(length("lines"), F.lit(1)),
+            "kept_share": (length("distinct_lines") - length("failed")) / F.greatest(length("lines"), F.lit(1)),
+            "cleaned": F.when(F.size("failed") > 0, F.array_join(F.filter(F.split("body", "\n"), lambda x: ~F.array_contains("failed", x)), "\n")),
         }
-    ).drop("lines", "distinct_lines")
+    ).drop("body", "lines", "distinct_lines", "failed")
     # Most texts repeat no window, which distinct hashes show at once.
     step = step.withColumn(
         "ordered",
@@ -95,7 +99,7 @@ def with_quality(docs: DataFrame, text: str) -> DataFrame:
     step = step.withColumn("n_repeat_words", F.coalesce(F.aggregate(covered, F.lit(0).cast("long"), lambda n, x: n + x), F.lit(0)).cast("long"))
     step = step.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")))
     kept = ~F.col("base_failed") & (F.col("kept_share") >= MIN_KEPT)
-    return step.select("row", F.struct(*COUNTS, "base_failed", kept.alias("kept")).alias("quality"))
+    return step.select("row", F.struct(*COUNTS, "base_failed", kept.alias("kept")).alias("quality"), "cleaned")
 
 
 def judge(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -103,12 +107,18 @@ def judge(docs: DataFrame, key: str, text: str) -> DataFrame:
     return with_quality(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "text").select(F.col("row.key").alias(key), "quality.*")
 
 
-def keep_clean(docs: DataFrame, text: str) -> DataFrame:
-    """The rows whose text passes, with the columns they came with.
+def keep_clean(docs: DataFrame, text: str, length: str | None = None) -> DataFrame:
+    """The rows whose text passes, without the lines that fail, with the columns they came with.
+
+    ``length`` names a column with the text's length, which then follows the text.
+    Rows without such lines stay as they are.
 
     A row is kept by unfolding a list that is empty otherwise. A plain filter would
     be moved below the steps above and repeat all their expressions.
     """
     judged = with_quality(docs, text)
-    kept = judged.select(F.explode(F.array_repeat("row", F.col("quality.kept").cast("int"))).alias("row"))
-    return kept.select(*(F.col(f"row.`{c}`") for c in docs.columns))
+    kept = judged.select(F.explode(F.array_repeat(F.struct("row", "cleaned"), F.col("quality.kept").cast("int"))).alias("kept")).select("kept.*")
+    own = {text: [F.col("cleaned")]}
+    if length:
+        own[length] = [F.length("cleaned").cast(docs.schema[length].dataType)]
+    return kept.select(*(F.coalesce(*own.get(c, []), F.col(f"row.`{c}`")).alias(c) for c in docs.columns))

@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from metalog.llm import bpe, html_text, license_scan, ngram_join, packing, quality_rules, substring_dedup, token_codec, token_counts, topk_search, toxicity
 from metalog.llm.page_layouts import sample_pages
 from metalog.llm.queries import VOCABULARY
@@ -147,6 +148,18 @@ def test_quality_counts(docs, texts):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i, r in found.items() if r.kept}
 
 
+def test_kept_documents_lose_their_failed_lines(spark):
+    prose = " ".join(f"word{i}" for i in range(40))
+    rows = [
+        (1, f"Home | News | Shop | Help |\n{prose}\n\nAccept all cookies\nlast line\n", 7),
+        (2, f"{prose}\n\n last  line\nlast line\nlast line\n", None),
+        (3, "Home | News | Shop | Help |", 27),
+    ]
+    kept = corpus_pipeline.drop_poor(spark, spark.createDataFrame(rows, "doc_id long, text string, n_chars int"), "")
+    left = f"{prose}\n\nlast line\n"
+    assert sorted(map(tuple, kept.collect())) == [(1, left, len(left)), rows[1]]
+
+
 def test_repeats_go_from_all_but_the_first(docs, texts):
     found = {r.doc_id: r for r in substring_dedup.remove_repeats(docs, "doc_id", "text").select("row.doc_id", "n_words", "n_removed", "kept").collect()}
     words = {i: WORD.findall(t or "") for i, t in texts.items()}
