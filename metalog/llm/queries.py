@@ -12,7 +12,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import html_text, license_scan, ngram_join, packing, quality_rules, substring_dedup, token_codec, token_counts, topk_search, toxicity
+from . import (
+    collocations,
+    html_text,
+    license_scan,
+    ngram_join,
+    packing,
+    prefix_trie,
+    quality_rules,
+    secret_scan,
+    substring_dedup,
+    token_codec,
+    token_counts,
+    topk_search,
+    toxicity,
+)
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -78,3 +92,19 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     vectors = topk_search.quantized(read(spark, base_dir, "embeddings"), "vec_id", "embedding")
     found = topk_search.search(vectors.where("id % 20 = 0"), vectors)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def secrets_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credentials in every document, to keep them out of a corpus."""
+    return secret_scan.scan_secrets(read(spark, base_dir, "documents"), "doc_id", "text")
+
+
+def typical_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most typical phrases of each language, to spot boilerplate and names."""
+    return collocations.collocations(read(spark, base_dir, "documents"), "text", "lang")
+
+
+def shared_openings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Openings that conversations share, to plan a prefix cache."""
+    turns = prefix_trie.number_turns(read(spark, base_dir, "conversations"))
+    return prefix_trie.prefix_trie(prefix_trie.share_openings(turns))
