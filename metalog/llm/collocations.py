@@ -7,9 +7,10 @@ common prefix is spread over many tasks. Merged stripes give all that is needed:
 extensions of a prefix, its own count as the sum of its stripe, and the most common
 extension, which decides whether the prefix is only ever part of a longer phrase.
 
-Stripes of single words come first. A longer phrase can be frequent only if all
-pairs of neighbours in it are, so longer stripes hold such phrases alone. The
-frequent pairs are known by a bitmap of fixed size: a pair that it takes for a
+Stripes of single words come first. A longer phrase can be frequent only if the
+shorter ones in it are, so longer stripes hold such phrases alone: those of three words
+follow from the frequent pairs, and those of four and five from the frequent ones of three.
+The frequent ones are known by a bitmap of fixed size: a phrase that it takes for a
 frequent one by mistake costs time but changes no count.
 """
 
@@ -31,8 +32,10 @@ LONGEST = 5
 MIN_COUNT = 100
 #: Phrases listed for each language.
 LISTED = 2_000
-#: Bits of the bitmap of frequent pairs.
-PAIR_BITS = 26
+#: Binary logarithm of the number of bits that tell frequent phrases.
+BITMAP = 26
+#: Text bytes whose words are counted at once.
+SLICE_BYTES = 2 << 20
 #: Parts in which the phrases of a language are ranked before the best of all parts are.
 RANK_PARTS = 64
 NO_LANGUAGE = "und"
@@ -47,15 +50,15 @@ class _Batch:
     def __init__(self, texts: list[str]):
         self.raw = "\n".join(texts).encode().translate(FOLD)
         codes = np.frombuffer(self.raw, np.uint8)
-        edges = np.flatnonzero(np.diff(np.isin(codes, [9, 10, 32]), prepend=True, append=True))
+        edges = np.flatnonzero(np.diff((codes == 32) | (codes == 9) | (codes == 10), prepend=True, append=True))
         self.starts, self.ends = edges[::2], edges[1::2]
         self.words = hash_words(self.raw) | np.uint64(1)
-        piece = np.cumsum(codes == 10)[self.starts]
+        piece = np.searchsorted(np.flatnonzero(codes == 10), self.starts)
         self.joined = np.append(piece[1:] == piece[:-1], False)[: len(piece)]
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Batch]]:
-    for part in (p for b in batches for p in byte_slices(b)):
+    for part in (p for b in batches for p in byte_slices(b, limit=SLICE_BYTES)):
         texts: dict[str, list[str]] = {}
         for lang, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist(), strict=True):
             texts.setdefault(lang, []).append(text)
@@ -63,10 +66,6 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Batc
             yield lang, _Batch(found)
 
 
-def _pair_places(first: np.ndarray, second: np.ndarray, bits: int) -> np.ndarray:
-    return mix(first * np.uint64(3) + second) >> np.uint64(64 - bits)
-
-
 def _word_stripes(source: DataFrame) -> DataFrame:
     """``lang``, ``w1``, ``w2`` and ``count``: how often a word follows another.
 
@@ -86,42 +85,51 @@ def _word_stripes(source: DataFrame) -> DataFrame:
     return materialize(merged.groupBy("lang", "w1", frequent.alias("w2")).agg(F.sum("count").alias("count")), "word-stripes")
 
 
-def _pair_bitmap(pairs: DataFrame, size: int) -> np.ndarray:
-    """Bitmap with 2**``size`` bits of the pairs ``w1``, ``w2``; its size does not depend on their number."""
+def _bitmap(phrases: DataFrame, length: int, size: int) -> np.ndarray:
+    """Bitmap with 2**``size`` bits of the phrases whose words stand in ``w1`` and on; their number does not matter."""
+    columns = WORDS[:length]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = _pair_places(*(np.asarray(batch.column(c)).view(np.uint64) for c in ("w1", "w2")), size)
-            columns = [(places >> np.uint64(6)).view(np.int64), (np.uint64(1) << (places & np.uint64(63))).view(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["at", "bit"])
+            words = np.stack([np.asarray(batch.column(c)).view(np.uint64) for c in columns], axis=1)
+            places = hash_runs(words.ravel(), length)[::length] >> np.uint64(64 - size)
+            found = [(places >> np.uint64(6)).view(np.int64), (np.uint64(1) << (places & np.uint64(63))).view(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["at", "bit"])
 
-    found = pairs.select("w1", "w2").mapInArrow(run, "at long, bit long").groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()
+    found = phrases.select(*columns).mapInArrow(run, "at long, bit long").groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()
     bitmap = np.zeros(1 << (size - 6), np.uint64)
     bitmap[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
     return bitmap
 
 
-def _long_stripes(source: DataFrame, bitmap: np.ndarray) -> DataFrame:
-    """Counts of phrases of three words or more, and a row with count 0 and its spelling for each word of a frequent pair."""
+def _long_stripes(source: DataFrame, known: np.ndarray, length: int, lengths: list[int], spell: bool = False) -> DataFrame:
+    """Counts of the frequent phrases of ``lengths`` words, given the bitmap of those of ``length``.
+
+    With ``spell`` there is also a row with count 0 and its spelling for each word of the known ones.
+    """
     names = ["lang", *WORDS, "word", "count"]
-    size = len(bitmap).bit_length() + 5
+    size = np.uint64(64 - (len(known).bit_length() + 5))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, batch in _by_language(batches):
             words = batch.words
-            places = _pair_places(words[:-1], words[1:], size)
-            known = (bitmap[(places >> np.uint64(6)).astype(np.int64)] >> (places & np.uint64(63))) & np.uint64(1) > 0
-            linked = known & batch.joined[:-1]
-            used = np.flatnonzero(np.append(linked, False) | np.append(False, linked)) if len(words) > 1 else np.zeros(0, np.int64)
-            used = used[np.unique(words[used], return_index=True)[1]]
-            spelled = [batch.raw[i:j].decode() for i, j in zip(batch.starts[used], batch.ends[used], strict=True)]
-            rows = [(used, 1, spelled, np.zeros(len(used), np.int64))]
-            whole = linked
-            for n in range(3, LONGEST + 1):
-                whole = whole[:-1] & linked[n - 2 :]
-                at = np.flatnonzero(whole)
-                _, first, count = np.unique(hash_runs(words, n)[at], return_index=True, return_counts=True)
-                rows.append((at[first], n, [None] * len(first), count))
+            if len(words) < length:
+                continue
+            places = hash_runs(words, length) >> size
+            whole = (known[(places >> np.uint64(6)).astype(np.int64)] >> (places & np.uint64(63))) & np.uint64(1) > 0
+            for i in range(length - 1):
+                whole &= batch.joined[i : i + len(whole)]
+            rows = []
+            if spell:
+                used = np.flatnonzero(np.append(whole, False) | np.append(False, whole))
+                used = used[np.unique(words[used], return_index=True)[1]]
+                spelled = [batch.raw[i:j].decode() for i, j in zip(batch.starts[used], batch.ends[used], strict=True)]
+                rows.append((used, 1, spelled, np.zeros(len(used), np.int64)))
+            for n in lengths:
+                at = np.flatnonzero(np.logical_and.reduce([whole[i : len(whole) - n + length + i] for i in range(n - length + 1)])) if len(words) >= n else []
+                if len(at):
+                    _, first, count = np.unique(hash_runs(words, n)[at], return_index=True, return_counts=True)
+                    rows.append((at[first], n, [None] * len(first), count))
             for at, n, word, count in rows:
                 members = [words[at + i].view(np.int64) if i < n else np.zeros(len(at), np.int64) for i in range(LONGEST)]
                 columns = [pa.array([lang] * len(at), pa.string()), *map(pa.array, members), pa.array(word, pa.string()), pa.array(count)]
@@ -147,7 +155,7 @@ def _best(phrases: DataFrame, listed: int) -> DataFrame:
     return parts.withColumn("rank", rank("lang", "part")).where(F.col("rank") <= listed).withColumn("rank", rank("lang")).where(F.col("rank") <= listed)
 
 
-def collocations(docs: DataFrame, text: str, lang: str, listed: int = LISTED, pair_bits: int = PAIR_BITS) -> DataFrame:
+def collocations(docs: DataFrame, text: str, lang: str, listed: int = LISTED, bits: int = BITMAP) -> DataFrame:
     """The phrases of two to five words that are most typical of each language, best first.
 
     Words stand between spaces and tabs; line ends and ``.,;:!?`` end a piece, and no
@@ -162,7 +170,8 @@ def collocations(docs: DataFrame, text: str, lang: str, listed: int = LISTED, pa
     source = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), texts)
     stripes = _word_stripes(source)
     pairs = stripes.where("w2 != 0")
-    longer = _long_stripes(source, _pair_bitmap(pairs, pair_bits))
+    triples = _long_stripes(source, _bitmap(pairs, 2, bits), 2, [3], spell=True)
+    longer = triples.union(_long_stripes(source, _bitmap(triples.where("word IS NULL"), 3, bits), 3, [4, 5]))
     singles = stripes.groupBy("lang", F.array("w1").alias("words")).agg(F.sum("count").alias("f"))
     totals = singles.groupBy("lang").agg(F.sum("f").alias("n"))
     many = longer.where("word IS NULL").select("lang", F.array_remove(F.array(*WORDS), 0).alias("words"), F.col("count").alias("f"))

@@ -58,10 +58,10 @@ def test_phrases_equal_brute_force(spark, monkeypatch):
         assert sorted(map(tuple, found.collect())) == _brute_force(rows, 12, listed)
 
 
-def test_common_pairs_taken_for_frequent_ones_change_nothing(spark, monkeypatch):
+def test_phrases_taken_for_frequent_ones_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(collocations, "MIN_COUNT", 12)
     rows = _rows()
-    found = collocations.collocations(spark.createDataFrame(rows, SCHEMA), "text", "lang", pair_bits=7)
+    found = collocations.collocations(spark.createDataFrame(rows, SCHEMA), "text", "lang", bits=7)
     assert sorted(map(tuple, found.collect())) == _brute_force(rows, 12, 2000)
 
 
