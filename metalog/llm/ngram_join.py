@@ -7,8 +7,9 @@ prefix), while passages that many documents hold stand behind it.
 Each class is first held against the most central class under its n-grams, which
 gathers groups of near copies without a pair for each two of them. Classes still in
 different components meet in tiles: one n-gram, a band of set sizes and a block of
-classes, so that a common n-gram is spread over many tasks. Bitmap signatures bound
-the overlap of a pair from above by counting bits; only pairs that pass are held
+classes, so that a common n-gram is spread over many tasks. Where two sets first
+share an n-gram, what stands behind it in the shorter rest bounds their overlap, and
+bitmap signatures bound it by counting bits; only pairs that pass both are held
 against each other exactly. No link between components is lost.
 """
 
@@ -33,7 +34,7 @@ NGRAM = 4
 #: Percent of the union that the intersection must reach.
 PERCENT = 85
 #: Longs of a signature; 64 bits each.
-SIGNATURE = 4
+SIGNATURE = 8
 #: Classes of a tile's block.
 BLOCK = 1_024
 #: Bits of an n-gram's number that choose its counter.
@@ -201,7 +202,8 @@ def components(links: DataFrame, nodes: DataFrame) -> DataFrame:
 def _tile_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Pairs (``a``, ``b``) of classes that share an n-gram of their prefixes, whose signatures may link, of different components.
 
-    ``members`` has a row for each n-gram and class; ``root`` is the component. Most
+    ``members`` has a row for each n-gram and class; ``root`` is the component, ``rest``
+    the number of n-grams from this one on. A pair that links passes at the first n-gram it shares. Most
     classes under an n-gram belong to one component and need not meet each other.
     Each stays in one block; the guests from other components are sent to all blocks
     of their own size band and its neighbours.
@@ -211,12 +213,13 @@ def _tile_pairs(members: DataFrame, percent: int) -> DataFrame:
     mixed = groups.where("roots > 1").select("gram", "main", F.ceil(F.col("count") / BLOCK).cast("long").alias("blocks"))
     band = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent)).cast("long")
     placed = members.join(mixed, "gram").select("*", band.alias("band"), (F.col("root") != F.col("main")).alias("guest"))
-    side = lambda name: [F.col("class").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("n", "bits", "root", "guest"))]
+    side = lambda name: [F.col("class").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("n", "bits", "root", "guest", "rest"))]
     staying = placed.select("gram", "band", F.pmod("class", "blocks").alias("block"), *side("b"))
     sent = placed.where("guest").select("gram", "blocks", F.explode(F.array(*(F.col("band") + i for i in (-1, 0, 1)))).alias("band"), *side("a"))
     sent = sent.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")).drop("blocks")
     apart = (F.col("a_root") != F.col("b_root")) & (~F.col("b_guest") | (F.col("a") < F.col("b")))
-    return sent.join(staying, ["gram", "band", "block"]).where(apart & _may_link(percent)).select("a", "b").distinct()
+    enough = (100 + percent) * F.least("a_rest", "b_rest") >= percent * (F.col("a_n") + F.col("b_n"))
+    return sent.join(staying, ["gram", "band", "block"]).where(apart & enough & _may_link(percent)).select("a", "b").distinct()
 
 
 def link_documents(docs: DataFrame, key: str, text: str, ngram: int = NGRAM, percent: int = PERCENT) -> DataFrame:
@@ -231,9 +234,9 @@ def link_documents(docs: DataFrame, key: str, text: str, ngram: int = NGRAM, per
     profiles = materialize(_profiles(source, ngram, percent, levels), "profiles")
     worded = profiles.where("n > 0")
     firsts = worded.groupBy("class").agg(F.min("key").alias("first"))
-    grams = worded.select("key", F.explode("prefix").alias("gram"))
+    grams = worded.select("key", "n", F.posexplode("prefix").alias("at", "gram")).withColumn("rest", F.col("n") - F.col("at")).drop("n", "at")
     common = grams.groupBy("gram").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least < most").select("gram")
-    shared = materialize(grams.join(common, "gram", "left_semi").join(firsts.select(F.col("first").alias("key"), "class"), "key").select("gram", "class").distinct(), "grams")
+    shared = materialize(grams.join(common, "gram", "left_semi").join(firsts.select(F.col("first").alias("key"), "class"), "key").select("gram", "class", "rest").distinct(), "grams")
     counts = shared.groupBy("gram").count()
     weights = shared.join(counts, "gram").groupBy("class").agg(F.sum("count").alias("weight"))
     classes = materialize(worded.join(firsts.withColumnRenamed("first", "key"), ["class", "key"]).select("class", F.col("key").alias("first"), "n", "bits", "fine").join(weights, "class"), "classes")
