@@ -81,8 +81,8 @@ def train(labelled: DataFrame, **settings) -> Model:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = sorted((k, features(t), y) for b in batches for k, t, y in zip(*(b.column(c).to_pylist() for c in ("key", "text", "label")), strict=True))
-        model = fit([f for _, f, _ in found], [y for _, _, y in found], **settings)
+        found = sorted(row for b in batches for row in zip(*(b.column(c).to_pylist() for c in ("key", "text", "label")), strict=True))
+        model = fit([features(t) for _, t, _ in found], [y for _, _, y in found], **settings)
         yield pa.RecordBatch.from_arrays(
             [pa.array([*model.places, -1], pa.int64()), pa.array([*model.weights, model.bias], pa.float64())], names=["place", "weight"]
         )
@@ -100,9 +100,9 @@ def training_rows(docs: DataFrame, labels: DataFrame, key: str, text: str, label
     are few by construction, so they are sent to all tasks and texts do not move.
     """
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("id"), F.col(label).cast("long").alias("label"))
-    share = min(1.0, rows / max(1, known.count()))
     order = F.xxhash64("id", F.lit(7))
-    chosen = known.where(F.pmod(order, F.lit(1_000_000)) < int(share * 1_000_000)).groupBy("id").agg(F.max("label").alias("label"))
+    last = (rows << 64) // max(rows, known.count()) - (1 << 63) - 1  # hashes up to this one are that share of all
+    chosen = known.where(order <= last).groupBy("id").agg(F.max("label").alias("label"))
     texts = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     return texts.join(F.broadcast(chosen), "id").select(order.alias("key"), "text", "label")
 
@@ -133,7 +133,11 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> DataFrame:
-    """``key``, ``held_out``, ``score`` and ``predicted`` of every row."""
+    """``key``, ``held_out``, ``score`` and ``predicted`` of every row.
+
+    Repeated rows are scored each, and each is learned from if its id is. A null text
+    counts as empty.
+    """
     model = fit_on_labels(docs, labels, key, text, label)
     scored = docs.select(F.col(key), held_out(key).alias("held_out"), score(F.col(text).cast("string"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

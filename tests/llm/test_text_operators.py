@@ -236,6 +236,19 @@ def test_toxicity_on_held_out_documents(spark):
     assert np.mean([p == y for p, y in held]) > 0.97 and 0 <= scores[5000].score < toxicity.THRESHOLD
 
 
+def test_repeated_documents_and_clashing_columns_are_scored(spark):
+    rows = [(i % 30, f"word{i % 7} {'badword' * (i % 2)}", i % 2, 0.5) for i in range(90)] + [(1, "other text", 1, 0.5), (1, None, 1, 0.5)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int, score double")
+    scored = toxicity.score_documents(table, table.select("doc_id", "toxic"))
+    assert scored.columns == ["doc_id", "held_out", "score", "predicted"] and scored.count() == len(rows)
+
+
+def test_training_rows_of_very_many_labels(spark):
+    labels = spark.range(30_000_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("toxic"))
+    docs = spark.range(30_000_000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
+    assert 5 <= toxicity.training_rows(docs, labels, "doc_id", "text", "toxic", rows=20).count() <= 50
+
+
 def test_main_text_of_held_out_layouts(spark):
     field = html_text.trained_field()
     pages = [html_text.read_blocks(p) for p in sample_pages(150, seed=77)]
