@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 
 from catalog_rows import shop
+from pyspark.sql import functions as F
+
 from metalog import model
 from metalog.operators import objects as obj
 from metalog.operators import sync
@@ -93,6 +95,18 @@ def test_actions_and_merge(spark):
     assert set(kept) == {STEWARD, model.SCHEMA_ASPECT_KEY, "demo.loc1.postgresql-table"}
 
 
+def test_values_are_compared_exactly(spark):
+    long = "\\" * 20_000 + '"'
+    cases = [
+        ({"a": "x,}"}, {"a": "x}"}, False), ({"a": '"b":null,'}, {"a": ""}, False), ({"a": "{,"}, {"a": "{"}, False), ({"a": [None, 1]}, {"a": [1]}, False),
+        ({"b": 1, "a": None}, {"b": 1}, True), ({"a": None, "b": {"c": None, "d": None}, "e": None}, {"b": {}}, True), ({"a": 1, "x": None, "b": 2}, {"b": 2, "a": 1}, True),
+        ({"a": "null", "b": ":null", ":null": long}, {":null": long, "b": ":null", "a": "null"}, True), ({"a": long}, {"a": long + "x"}, False), ({"a": 1, "b": None, "c": None}, {"a": 1}, True),
+    ]
+    rows = spark.createDataFrame([(json.dumps(a), json.dumps(b), same) for a, b, same in cases], "a string, b string, same boolean")
+    found = rows.select("a", "b", "same", (sync.canonical(F.col("a")) == sync.canonical(F.col("b"))).alias("found")).collect()
+    assert [(r.a[:50], r.b[:50]) for r in found if r.found != r.same] == []
+
+
 def test_second_sync_changes_nothing(spark):
     items = [r.item for r in incoming_items(spark).collect()]
     synced, _ = run_sync(spark, stored_lines(spark, items))
