@@ -1,17 +1,18 @@
 """Streaming export and sync labels, kept current as extract rows land.
 
-Each micro-batch appends its rows to the row state, then recomputes only the
+Each micro-batch appends its rows to the row state, then computes again only the
 catalog objects of the (source_id, schema) pairs it touched: a late schemata
 row can make a whole schema visible, a late column row can change one
-relation's fields. The new objects replace that pairs' objects in the previous
-export version, and the result is published as the next version. Instance and
-database items depend only on the static source registry and are built once.
+relation's fields. The new objects replace those of the same pairs in the stored
+export. Instance and database items depend only on the static source registry and
+are built once. What a batch reads and writes thus depends on the pairs it touches,
+not on all that has landed before.
 
-After all input has been processed the current version equals the batch
+After all input has been processed the stored export equals the batch
 export over the whole input: every object is a function of the rows of its own
-pair, and each pair was last recomputed after its last row arrived.
+pair, and each pair was last computed after its last row arrived.
 
-The sync labels follow the same pattern, recomputed per batch for the names of
+The sync labels follow the same pattern, computed again per batch for the names of
 the touched pairs (before and after the batch) against the static stored
 catalog; the first batch labels every stored name.
 """
@@ -27,7 +28,7 @@ from metalog import model
 from metalog.operators import objects as obj
 from metalog.operators import sync
 from metalog.operators.joins import fits_broadcast, join_dimension
-from metalog.sinks import runs
+from metalog.sinks.keyed import KeyedTable
 from metalog.sources.extracts import Extracts
 from metalog.streaming import landing
 
@@ -45,8 +46,14 @@ def _restrict(df: DataFrame, pairs: DataFrame, column: str, small: bool) -> Data
     return join_dimension(df, keys, ["source_id", column], "left_semi", small=small)
 
 
-def _batch_run_id(epoch_id: int) -> str:
-    return f"e{epoch_id:012d}-{runs.new_run_id()}"
+def export_state(spark: SparkSession, state_root: str) -> KeyedTable:
+    """The current export, found by source and schema; instances and databases have no schema."""
+    schema = "kind string, source_id bigint, schema_name string, table_name string, name string, parent_entry string, item string"
+    return KeyedTable(spark, f"{state_root}/export", schema, ("source_id", "schema_name"))
+
+
+def sync_state(spark: SparkSession, state_root: str) -> KeyedTable:
+    return KeyedTable(spark, f"{state_root}/sync", "name string, entry_type string, action string", ("name",))
 
 
 def refresh_export(
@@ -56,50 +63,37 @@ def refresh_export(
     touched: DataFrame,
     epoch_id: int,
     profile: model.Profile | str = model.COMPAT,
-) -> DataFrame:
-    """Publish the next export version; return the names whose items may have changed."""
-    export_root = f"{state_root}/export"
-    previous = runs.latest_run(spark, export_root)
+) -> DataFrame | None:
+    """Bring the stored export up to date; return what may have changed, or None for the first batch.
+
+    The result has ``name`` and ``item`` of the touched pairs' objects, and a null ``item`` for
+    each one that stood there before.
+    """
+    export = export_state(spark, state_root)
+    first = export.last_step() < 0
     small = fits_broadcast(touched)
+    rows = lambda name, column: _restrict(landing.read_rows(spark, state_root, name, touched), touched, column, small)
     ext = Extracts(
         sources=sources,
-        schemata=_restrict(landing.read_rows(spark, state_root, "info_schemata"), touched, "schema_name", small),
-        tables=_restrict(landing.read_rows(spark, state_root, "info_tables"), touched, "table_schema", small),
-        columns=_restrict(landing.read_rows(spark, state_root, "info_columns"), touched, "table_schema", small),
+        schemata=rows("info_schemata", "schema_name"),
+        tables=rows("info_tables", "table_schema"),
+        columns=rows("info_columns", "table_schema"),
     )
     fresh = obj.export_rows(ext, profile, kinds=PAIR_KINDS).select(*STATE_COLUMNS)
-    if previous is None:
-        roots = Extracts(
-            sources=sources,
-            schemata=_empty(spark, "info_schemata"),
-            tables=_empty(spark, "info_tables"),
-            columns=_empty(spark, "info_columns"),
-        )
-        kept = obj.export_rows(roots, profile, kinds=ROOT_KINDS).select(*STATE_COLUMNS)
-        replaced = spark.createDataFrame([], "name string")
-    else:
-        prev = spark.read.parquet(previous)
-        in_pairs = prev.where(F.col("kind").isin(*PAIR_KINDS))
-        replaced_rows = _restrict(in_pairs, touched, "schema_name", small)
-        kept = prev.where(F.col("kind").isin(*ROOT_KINDS)).unionByName(
-            in_pairs.join(
-                touched.select("source_id", "schema_name"), ["source_id", "schema_name"], "left_anti"
-            )
-        )
-        replaced = replaced_rows.select("name")
-    path = runs.write_run(kept.unionByName(fresh), export_root, "parquet", run_id=_batch_run_id(epoch_id))
-    new_rows = _restrict(spark.read.parquet(path).where(F.col("kind").isin(*PAIR_KINDS)), touched, "schema_name", small)
-    if previous is None:
+    if first:
+        roots = Extracts(sources, *(_empty(spark, name) for name in landing.EXTRACTS))
+        fresh = fresh.unionByName(obj.export_rows(roots, profile, kinds=ROOT_KINDS).select(*STATE_COLUMNS))
+    before = _restrict(export.read(touched), touched, "schema_name", small)
+    export.replace(touched, fresh, epoch_id)
+    if first:
         return None
-    return replaced.unionByName(new_rows.select("name")).distinct()
+    after = _restrict(export.read(touched), touched, "schema_name", small)
+    return after.select("name", "item").unionByName(before.select("name", F.lit(None).cast("string").alias("item")))
 
 
 def current_export(spark: SparkSession, state_root: str) -> DataFrame:
-    """The latest published export version as (name, kind, parent_entry, item)."""
-    path = runs.latest_run(spark, f"{state_root}/export")
-    if path is None:
-        return spark.createDataFrame([], "name string, kind string, parent_entry string, item string")
-    return spark.read.parquet(path).select("name", "kind", "parent_entry", "item")
+    """The stored export as (name, kind, parent_entry, item)."""
+    return export_state(spark, state_root).read().select("name", "kind", "parent_entry", "item")
 
 
 def stream_catalog_export(
@@ -149,21 +143,17 @@ def refresh_sync(
     changed: DataFrame | None,
     epoch_id: int,
 ) -> None:
-    """Publish the next sync-label version for the names a batch may have changed."""
-    sync_root = f"{state_root}/sync"
-    previous = runs.latest_run(spark, sync_root)
-    export_now = spark.read.parquet(runs.latest_run(spark, f"{state_root}/export"))
-    incoming = sync.check_scope(_scoped(export_now), scope).where("in_scope").select("name", "item")
-    if previous is None or changed is None:
-        labels = sync.sync_entries(incoming, stored_lines, scope).select("name", "entry_type", "action")
-    else:
-        small = fits_broadcast(changed)
-        names = F.broadcast(changed) if small else changed
-        labels_changed = sync.sync_entries(
-            incoming.join(names, "name", "left_semi"), stored_lines.join(names, "name", "left_semi"), scope
-        ).select("name", "entry_type", "action")
-        labels = spark.read.parquet(previous).join(names, "name", "left_anti").unionByName(labels_changed)
-    runs.write_run(labels, sync_root, "parquet", run_id=_batch_run_id(epoch_id))
+    """Label again the names that a batch may have changed: those of :func:`refresh_export`, all if there is none."""
+    labels = sync_state(spark, state_root)
+    everything = changed is None or labels.last_step() < 0
+    exported = export_state(spark, state_root).read() if everything else changed.where("item IS NOT NULL")
+    incoming = sync.check_scope(_scoped(exported), scope).where("in_scope").select("name", "item")
+    if everything:
+        labels.append(sync.sync_entries(incoming, stored_lines, scope).select("name", "entry_type", "action"), epoch_id)
+        return
+    names = changed.select("name").distinct()
+    stored = join_dimension(stored_lines, names, "name", "left_semi")
+    labels.replace(names, sync.sync_entries(incoming, stored, scope).select("name", "entry_type", "action"), epoch_id)
 
 
 def _scoped(export_state: DataFrame) -> DataFrame:
@@ -175,7 +165,4 @@ def _scoped(export_state: DataFrame) -> DataFrame:
 
 
 def current_sync(spark: SparkSession, state_root: str) -> DataFrame:
-    path = runs.latest_run(spark, f"{state_root}/sync")
-    if path is None:
-        return spark.createDataFrame([], "name string, entry_type string, action string")
-    return spark.read.parquet(path)
+    return sync_state(spark, state_root).read()

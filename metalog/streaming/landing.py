@@ -6,19 +6,19 @@ The three file streams are read with their declared schemas and unioned into
 one envelope, tagged by ``extract``, so one streaming query with one
 checkpoint sees every arrival.
 
-Each micro-batch's rows are appended to a row state under the job's state
-root, one folder per batch. Re-appending a replayed batch is harmless: every
-job built on the state treats repeated rows as one.
+Each micro-batch's rows are appended to a row state under the job's state root, a
+stored table for each extract that finds rows by source and schema. A batch reads
+back only what lies near the keys it touches, however long the history is, and one that is
+replayed after a stop is appended once.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metalog import model
+from metalog.sinks.keyed import KeyedTable
 
 EXTRACTS = ("info_schemata", "info_tables", "info_columns")
 
@@ -46,24 +46,23 @@ def split_envelope(batch: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def row_state(spark: SparkSession, state_root: str, name: str) -> KeyedTable:
+    """The rows of extract ``name`` that have landed so far."""
+    schema = model.TABLE_SCHEMAS[name]
+    spec = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+    return KeyedTable(spark, f"{state_root}/rows/{name}", spec, ("source_id", "schema_name" if name == "info_schemata" else "table_schema"))
+
+
 def append_rows(parts: dict[str, DataFrame], state_root: str, epoch_id: int) -> None:
-    """Append a batch's rows to the row state (a new folder per batch attempt)."""
-    attempt = f"epoch={epoch_id:012d}-{uuid.uuid4().hex[:8]}"
+    """Append a batch's rows to the row state, unless an earlier attempt at this batch did."""
     for name, rows in parts.items():
-        rows.write.mode("errorifexists").parquet(f"{state_root}/rows/{name}/{attempt}")
+        row_state(rows.sparkSession, state_root, name).append(rows, epoch_id)
 
 
-def read_rows(spark: SparkSession, state_root: str, name: str) -> DataFrame:
-    """Every row appended so far for extract ``name`` (empty before the first batch)."""
-    schema = model.TABLE_SCHEMAS[name]
-    try:
-        return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(
-            f"{state_root}/rows/{name}"
-        )
-    except Exception as exc:  # nothing appended yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+def read_rows(spark: SparkSession, state_root: str, name: str, pairs: DataFrame) -> DataFrame:
+    """Rows of extract ``name``, those of the schemas ``pairs`` (``source_id``, ``schema_name``) among others."""
+    state = row_state(spark, state_root, name)
+    return state.read(pairs.select(F.col("source_id"), F.col("schema_name").alias(state.key[1])))
 
 
 def touched_schemas(parts: dict[str, DataFrame]) -> DataFrame:

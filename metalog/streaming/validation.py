@@ -5,7 +5,7 @@ whether another column of the same relation claims its position. A row whose
 relation row lands later must not stay quarantined as ``no_relation``. So each
 micro-batch appends its rows to the row state and recomputes the verdicts of
 every relation triple it touched, from all rows of those triples seen so far;
-the new quarantine replaces that triples' previous entries. After all input,
+the new verdicts replace those of these triples in the quarantine. After all input,
 the quarantine equals the batch validation over the whole input.
 """
 
@@ -20,41 +20,33 @@ from metalog.operators import copies
 from metalog.operators import relations as rel
 from metalog.operators.joins import fits_broadcast, join_dimension
 from metalog.plans.reports import column_verdicts
-from metalog.sinks import runs
+from metalog.sinks.keyed import KeyedTable
 from metalog.streaming import landing
 
 QUARANTINE_COLUMNS = [*rel.TRIPLE, "column_name", "ordinal_position", "reason"]
 
 
+def quarantine(spark: SparkSession, state_root: str) -> KeyedTable:
+    schema = (
+        "source_id bigint, table_schema string, table_name string, column_name string, ordinal_position int, reason string"
+    )
+    return KeyedTable(spark, f"{state_root}/quarantine", schema, tuple(rel.TRIPLE))
+
+
 def refresh_quarantine(
     spark: SparkSession, state_root: str, sources: DataFrame, touched: DataFrame, epoch_id: int
 ) -> None:
-    """Publish the next quarantine version with the touched triples' verdicts recomputed."""
-    root = f"{state_root}/quarantine"
-    previous = runs.latest_run(spark, root)
+    """Compute the touched triples' verdicts again and put them into the quarantine."""
     small = fits_broadcast(touched)
-    tables = join_dimension(landing.read_rows(spark, state_root, "info_tables"), touched, rel.TRIPLE, "left_semi", small)
-    columns = join_dimension(
-        landing.read_rows(spark, state_root, "info_columns"), touched, rel.TRIPLE, "left_semi", small
-    )
-    verdicts = column_verdicts(sources, tables, columns)
+    pairs = touched.select("source_id", F.col("table_schema").alias("schema_name")).distinct()
+    rows = lambda name: join_dimension(landing.read_rows(spark, state_root, name, pairs), touched, rel.TRIPLE, "left_semi", small)
+    verdicts = column_verdicts(sources, rows("info_tables"), rows("info_columns"))
     fresh = copies.expand_copies(verdicts.where(F.col("reason").isNotNull())).select(*QUARANTINE_COLUMNS)
-    if previous is None:
-        current = fresh
-    else:
-        current = spark.read.parquet(previous).join(touched, rel.TRIPLE, "left_anti").unionByName(fresh)
-    runs.write_run(current, root, "parquet", run_id=f"e{epoch_id:012d}-{runs.new_run_id()}")
+    quarantine(spark, state_root).replace(touched, fresh, epoch_id)
 
 
 def current_quarantine(spark: SparkSession, state_root: str) -> DataFrame:
-    path = runs.latest_run(spark, f"{state_root}/quarantine")
-    if path is None:
-        return spark.createDataFrame(
-            [],
-            "source_id bigint, table_schema string, table_name string, column_name string, "
-            "ordinal_position int, reason string",
-        )
-    return spark.read.parquet(path)
+    return quarantine(spark, state_root).read()
 
 
 def stream_extract_validation(

@@ -8,6 +8,8 @@ from catalog_rows import shop
 from metalog.operators import objects as obj
 from metalog.sinks import runs
 from metalog.streaming import export as stream_export
+from metalog.streaming import landing as landed
+from metalog.streaming import validation
 
 
 def test_late_schema_rows_reach_the_export_after_restart(spark):
@@ -29,3 +31,22 @@ def test_late_schema_rows_reach_the_export_after_restart(spark):
     got = Counter(r.item for r in stream_export.current_export(spark, state).collect())
     want = Counter(r.item for r in obj.export_rows(ext).select("item").collect())
     assert got == want
+
+
+def test_a_replayed_batch_gives_each_verdict_once(spark):
+    ext = shop(spark)
+    state = f"{runs.job_root(spark, 'replay-check')}/{runs.new_run_id()}/state"
+    orphans = ext.columns.where("table_name = 'orders'")
+    parts = {"info_schemata": ext.schemata, "info_tables": ext.tables.limit(0), "info_columns": orphans}
+    touched = landed.touched_relations(parts)
+
+    def quarantined() -> Counter:
+        return Counter(map(tuple, validation.current_quarantine(spark, state).select(*validation.QUARANTINE_COLUMNS).collect()))
+
+    landed.append_rows(parts, state, 0)
+    landed.append_rows(parts, state, 0)  # stopped before the verdicts, so the batch comes again
+    validation.refresh_quarantine(spark, state, ext.sources, touched, 0)
+    once = quarantined()
+    assert len(once) == orphans.count() and set(once.values()) == {1}
+    validation.refresh_quarantine(spark, state, ext.sources, touched, 0)  # stopped before the stream's own commit
+    assert quarantined() == once
