@@ -94,7 +94,8 @@ class _Reader(HTMLParser):
             return
         own = dict(attrs)
         words = [f"tag:{tag}"] if tag in BLOCKS else []
-        for name in ("class", "id", "role"):
+        # What a theme says about the whole page tells no block from another.
+        for name in () if tag in ("html", "body") else ("class", "id", "role"):
             words += [f"word:{w}" for w in re.split(r"[^a-z]+", (own.get(name) or "").lower()) if w]
         self.open.append((tag, tuple(words), True if "data-main" in own else False if "data-rest" in own else None))
         self.hidden += tag in HIDDEN

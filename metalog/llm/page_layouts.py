@@ -24,6 +24,9 @@ BELOW = ["footer", "aside", 'div class="footer"', 'div id="footer"', 'div class=
 WITHIN = ['div class="ad"', "aside", 'div class="share"', 'section class="comments"', 'div class="comments"', 'div class="related"', "nav", "form", "footer",
           'div class="advert"', 'div class="newsletter"', 'div class="notice"']
 
+#: An article's own header, which holds its headline.
+HEADERS = ["header", 'header class="entry-header"', 'header class="post-header"', 'div class="article-header"']
+
 
 def _words(rng: random.Random, low: int, high: int) -> str:
     return " ".join("".join(rng.choices("aeioulnrst", k=rng.randint(2, 9))) for _ in range(rng.randint(low, high)))
@@ -53,6 +56,8 @@ def _around(rng: random.Random, name: str) -> str:
 def sample_page(rng: random.Random) -> str:
     """One made-up page."""
     inner = [f"<h1>{_words(rng, 1, 10)}</h1>"] if rng.random() < 0.8 else []
+    if inner and rng.random() < 0.3:
+        inner = [_element(rng.choice(HEADERS), inner[0])]
     for _ in range(rng.randint(1, 9)):
         text = _sentences(rng)
         form = rng.randrange(12)
