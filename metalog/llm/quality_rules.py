@@ -1,6 +1,6 @@
 """Quality rules: clean line by line, then judge what is left of the document.
 
-Lines that are symbol junk, navigation or boilerplate fail. A document is kept
+Lines that are mostly punctuation, symbol junk, navigation or boilerplate fail. A document is kept
 if enough of its text stands in lines that pass and if it neither is too short
 nor repeats itself. All rules work on the row at hand; nothing is shuffled.
 """
@@ -25,6 +25,8 @@ BOILERPLATE = (
     r"|enable javascript|lorem ipsum|click here|read more|sign (up|in)|log ?in|subscribe (now|to our)|share (this|on)|back to top|skip to content)\b"
 )
 BOILERPLATE_WORDS = 20
+#: A line of punctuation, symbols and blanks alone.
+PUNCTUATION = r"^\s*[\p{P}\p{S}][\p{P}\p{S}\s]*$"
 
 
 def _count(column: Column | str, symbols: str) -> Column:
@@ -32,7 +34,7 @@ def _count(column: Column | str, symbols: str) -> Column:
 
 
 def line_passes(line: Column, any_symbol: Column) -> Column:
-    """True for a line that holds text: not mostly symbols, not a menu, not boilerplate.
+    """True for a line that holds text or nothing: not mostly punctuation or symbols, not a menu, not boilerplate.
 
     ``any_symbol`` says whether the document has symbols at all; few do, and the
     others need no count by line.
@@ -41,7 +43,7 @@ def line_passes(line: Column, any_symbol: Column) -> Column:
     bars = _count(line, r"\|")
     menu = (bars >= 3) & (bars * 4 >= F.size(F.split(line, " ")))
     boilerplate = (F.size(F.split(line, " ")) <= BOILERPLATE_WORDS) & line.rlike(BOILERPLATE)
-    return ~((any_symbol & (junk | menu)) | boilerplate)
+    return ~((any_symbol & (junk | menu)) | boilerplate | line.rlike(PUNCTUATION))
 
 
 def with_quality(docs: DataFrame, text: str) -> DataFrame:
@@ -63,8 +65,7 @@ def with_quality(docs: DataFrame, text: str) -> DataFrame:
     step = step.select(
         "row",
         "body",
-        "lines",
-        F.array_distinct("lines").alias("distinct_lines"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         _count("body", SYMBOLS).cast("long").alias("n_symbols"),
@@ -73,15 +74,15 @@ def with_quality(docs: DataFrame, text: str) -> DataFrame:
             F.transform(F.sequence(F.lit(1), F.size("words") - WINDOW + 1), lambda i: F.xxhash64(F.slice("words", i, WINDOW))),
         ).alias("windows"),
     )
+    step = step.withColumn("parts", F.split("body", "\n"))
+    step = step.withColumn("passing", F.filter("parts", lambda x: line_passes(x, F.col("n_symbols") > 0)))
     length = lambda column: F.length(F.array_join(column, ""))
-    step = step.withColumn("failed", F.filter("distinct_lines", lambda x: ~line_passes(x, F.col("n_symbols") > 0)))
     step = step.withColumns(
         {
-            "n_dup_lines": (F.size("lines") - F.size("distinct_lines")).cast("long"),
-            "kept_share": (length("distinct_lines") - length("failed")) / F.greatest(length("lines"), F.lit(1)),
-            "cleaned": F.when(F.size("failed") > 0, F.array_join(F.filter(F.split("body", "\n"), lambda x: ~F.array_contains("failed", x)), "\n")),
+            "kept_share": F.when(F.size("passing") < F.size("parts"), length("passing") / F.greatest(length("parts"), F.lit(1))).otherwise(1.0),
+            "cleaned": F.when(F.size("passing") < F.size("parts"), F.array_join("passing", "\n")),
         }
-    ).drop("body", "lines", "distinct_lines", "failed")
+    ).drop("body", "parts", "passing")
     # Most texts repeat no window, which distinct hashes show at once.
     step = step.withColumn(
         "ordered",

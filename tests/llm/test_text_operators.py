@@ -160,6 +160,22 @@ def test_kept_documents_lose_their_failed_lines(spark):
     assert sorted(map(tuple, kept.collect())) == [(1, left, len(left)), rows[1]]
 
 
+def test_verdict_follows_the_lines_that_fail(spark):
+    refrain = "sing it again with all of us"
+    verses = [" ".join(f"verse{i}word{j}" for j in range(5)) for i in range(12)]
+    rng = random.Random(4)
+    lines = [*verses, refrain, "Home | News | Shop | Help |", "---", "...", "Accept all cookies", "", "« Oui ! »", "## a ## b", "read more about it here"]
+    texts = {i: "\n".join(rng.choices(lines, k=rng.randint(1, 30))) for i in range(200)}
+    texts[900] = "\n".join(x for v in verses for x in (v, refrain))  # a song
+    found = {r.doc_id: r for r in quality_rules.judge(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), "doc_id", "text").collect()}
+    failing = {"Home | News | Shop | Help |", "---", "...", "Accept all cookies", "## a ## b", "read more about it here"}
+    for i, text in texts.items():
+        parts = text.split("\n")
+        left = sum(len(x) for x in parts if x not in failing)
+        assert found[i].kept == (not found[i].base_failed and (left >= 0.5 * sum(map(len, parts)) or not failing & set(parts))), text
+    assert found[900].kept and found[900].n_dup_lines == 11
+
+
 def test_repeats_go_from_all_but_the_first(docs, texts):
     found = {r.doc_id: r for r in substring_dedup.remove_repeats(docs, "doc_id", "text").select("row.doc_id", "n_words", "n_removed", "kept").collect()}
     words = {i: WORD.findall(t or "") for i, t in texts.items()}
@@ -259,6 +275,16 @@ def test_main_text_of_held_out_layouts(spark):
     assert {r.page_id: r.text for r in html_text.extract_text(rows, "page_id", "html").collect()} == {1: "A & b\nOne line goes on.\nTwo.", 2: "", 3: "", 4: ""}
 
 
+@pytest.mark.parametrize("theme", ["comments-open", "right-sidebar has-footer-widgets", "no-js nav-open"])
+@pytest.mark.parametrize("holder", ["article", "main", "div class='content'"])
+def test_a_theme_and_a_header_hide_no_article(theme, holder):
+    body = "<header class='entry-header'><h1>The headline here</h1></header><p>First paragraph, long enough to read.</p><p>Second one.</p>"
+    page = f"<html class='{theme}'><body class='{theme}'><nav><a href='/'>Home</a></nav><{holder}>{body}</{holder.split()[0]}><footer>Foot</footer></body></html>"
+    blocks = html_text.read_blocks(page)
+    kept = [text for (text, _, _), main in zip(blocks, html_text.trained_field().decode(blocks), strict=True) if main]
+    assert kept == ["The headline here", "First paragraph, long enough to read.", "Second one."]
+
+
 @pytest.mark.parametrize("start", ["<body>", "<div>", "<img src=x>", ""])
 def test_a_head_without_end_tag_hides_no_text(start):
     page = f"<html><head><meta charset=utf-8><title>Name</title><style>p {{}}</style>\n{start}First words.<p>More words.</p></html>"
