@@ -138,6 +138,13 @@ def aspect_keys(schema_key: str = model.SCHEMA_ASPECT_KEY) -> Column:
     )
 
 
+def is_foreign_aspect(aspect_key: Column) -> Column:
+    """Whether no export produces an aspect of this key: it is neither the schema aspect nor a kind's marker."""
+    parts = F.split(aspect_key, r"\.", 3)
+    marker = (F.size(parts) == 3) & parts.getItem(2).isin(*[f"{model.SYSTEM}-{k}" for k in model.KINDS])
+    return ~marker & (aspect_key != model.SCHEMA_ASPECT_KEY)
+
+
 def aspect_type_path(aspect_key: Column) -> Column:
     """Map an aspect key 'p.l.id' (split at the first two dots) to its type path."""
     parts = F.split(aspect_key, r"\.", 3)

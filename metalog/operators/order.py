@@ -78,4 +78,4 @@ def hierarchy_order(objects: DataFrame) -> DataFrame:
 
 
 def hierarchy_order_rows(objects: DataFrame) -> DataFrame:
-    return hierarchy_order(objects).select(*IDENTITY, "level", "position")
+    return hierarchy_order(objects.select(*IDENTITY))

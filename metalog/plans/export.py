@@ -1,7 +1,7 @@
 """Export jobs: landed metadata in, catalog import items out.
 
 Each job reads the extract tables under ``base_dir`` (any Hadoop URI holding
-``{table}.parquet`` datasets), builds one plan for all registered databases and,
+``{table}.parquet`` datasets, or ``Extracts`` from another source), builds one plan for all registered databases and,
 where the job produces import files, writes them as a new published run under
 its output root (see ``metalog.sinks.runs``) and returns what was written, read
 back from the files.
@@ -127,11 +127,35 @@ def catalog_export_ordered_file(
     """Write the export as exactly one file in hierarchy order; rows carry their line number."""
     root = output_root or runs.job_root(spark, "catalog_export_ordered_file")
     items = obj.export_rows(load_extracts(spark, base_dir), profile)
-    numbered = order.hierarchy_order(items).select("position", "name", "kind", "item")
+    numbered = order.hierarchy_order(items.select(*obj.IDENTITY, "name", "item")).select("position", "name", "kind", "item")
     jsonl.write_jsonl(numbered, root, column="item", single_file=True, order_by=["position"])
     return numbered
 
 
+def catalog_export_ordered_parts(
+    spark: SparkSession, base_dir: str, output_root: str | None = None,
+    profile: model.Profile | str = model.COMPAT,
+) -> DataFrame:
+    """Write the export in hierarchy order as many files, and say what each file holds.
+
+    Every task writes one range of the order. Read by name, the files give the same
+    lines in the same order as the one file of :func:`catalog_export_ordered_file`.
+    """
+    root = output_root or runs.job_root(spark, "catalog_export_ordered_parts")
+    items = obj.export_rows(load_extracts(spark, base_dir), profile).select(*obj.IDENTITY, "item")
+    path = jsonl.write_jsonl(items.orderBy(*order.hierarchy_sort_key()), root)
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.get_json_object("value", "$.entry.name").alias("name"),
+    )
+    at = F.struct("block", "place")
+    return lines.groupBy("file").agg(
+        F.count(F.lit(1)).alias("items"), F.min_by("name", at).alias("first_name"), F.max_by("name", at).alias("last_name")
+    )
+
+
 def jsonl_sink(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
     """Write the serialised items to a folder and return the lines read back."""
     root = output_root or runs.job_root(spark, "jsonl_sink")

@@ -66,9 +66,10 @@ def validate_extracts(spark: SparkSession, base_dir: str, output_root: str | Non
     quarantine = copies.expand_copies(verdicts.where(F.col("reason").isNotNull())).select(
         *rel.TRIPLE, "column_name", "ordinal_position", "reason"
     )
-    passing = verdicts.where(F.col("reason").isNull()).select(*VALIDATED)
-    cond = [ext.columns[c].eqNullSafe(passing[c]) for c in VALIDATED]
-    passed = ext.columns.join(passing, cond, "left_semi")
+    # Few rows fail, so the large extract is joined with those rather than with all that pass.
+    failing = verdicts.where(F.col("reason").isNotNull()).select(*VALIDATED)
+    cond = [ext.columns[c].eqNullSafe(failing[c]) for c in VALIDATED]
+    passed = ext.columns.join(failing, cond, "left_anti")
     run_id = runs.new_run_id()
     path = runs.run_path(root, run_id)
     quarantine.write.mode("errorifexists").parquet(f"{path}/quarantine")

@@ -49,7 +49,7 @@ def _synced(spark: SparkSession, base_dir: str, scope_id: int) -> DataFrame:
     scope = load_scope(spark, base_dir, scope_id)
     incoming = sync.check_scope(_export(spark, base_dir), scope).where("in_scope")
     stored = snap.named_lines(read_table(spark, base_dir, "catalog_snapshot"))
-    return sync.sync_entries(incoming.select("name", "item"), stored, scope)
+    return sync.sync_entries(incoming.select("name", "entry", "aspect_keys"), stored, scope)
 
 
 def check_import_scope(spark: SparkSession, base_dir: str, scope_id: int = 1) -> DataFrame:
@@ -154,11 +154,7 @@ def foreign_aspects_report(spark: SparkSession, base_dir: str, scope_id: int = 1
         F.col("name").startswith(scope.group_path + "/entries/")
     )
     keys = items.select("name", F.explode("aspect_types").alias("aspect_key")).distinct()
-    parts = F.split(F.col("aspect_key"), r"\.", 3)
-    own_marker = (F.size(parts) == 3) & parts.getItem(2).isin(
-        *[f"{model.SYSTEM}-{k}" for k in model.KINDS]
-    )
-    foreign = keys.where(~own_marker & (F.col("aspect_key") != model.SCHEMA_ASPECT_KEY))
+    foreign = keys.where(ids.is_foreign_aspect(F.col("aspect_key")))
     allowed = F.array(*[F.lit(a) for a in scope.aspect_types]).cast("array<string>")
     return foreign.groupBy("aspect_key").agg(F.countDistinct("name").alias("entries")).select(
         "aspect_key",

@@ -44,7 +44,10 @@ class Extracts:
         return self._fits[table]
 
 
-def load_extracts(spark: SparkSession, base_dir: str) -> Extracts:
+def load_extracts(spark: SparkSession, base_dir: str | Extracts) -> Extracts:
+    """The extracts of a folder. Extracts that a job is given instead, such as a live database's, are passed on."""
+    if isinstance(base_dir, Extracts):
+        return base_dir
     return Extracts(
         sources=read_table(spark, base_dir, "db_sources"),
         schemata=read_table(spark, base_dir, "info_schemata"),

@@ -11,7 +11,8 @@ from collections import Counter
 
 from catalog_rows import shop
 from metalog.operators import objects as obj
-from metalog.sources.jdbc import jdbc_query_scan, read_information_schema
+from metalog.plans import export, live
+from metalog.sources.jdbc import balanced_ranges, jdbc_query_scan, read_information_schema
 
 DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
@@ -54,3 +55,23 @@ def test_export_over_jdbc_equals_dataframe_export(spark):
         query="SELECT \"table_name\" FROM information_schema.tables WHERE \"table_type\" = 'VIEW'",
     )
     assert [r[0] for r in views.collect()] == ["open_orders"]
+
+    # One call exports the live database as its landed extract would be, with several readers.
+    source = ext.sources.first()
+    whole = live.database_export(
+        spark, url, source.host, source.database, source.target_project, source.target_location, source.entry_group, port=source.port, driver=DRIVER, readers=3
+    )
+    assert Counter(r.item for r in whole.collect()) == want == Counter(r.item for r in export.catalog_export(spark, ext).collect())
+
+
+def test_ranges_share_rows_out_and_read_each_once(spark):
+    url = f"jdbc:derby:memory:ranges{uuid.uuid4().hex[:8]};create=true"
+    numbers = [1] * 500 + list(range(2, 302)) + [9_000_000] * 100 + [-5, None, None]
+    rows = spark.createDataFrame([(i, k) for i, k in enumerate(numbers)], "id int, k int")
+    rows.write.format("jdbc").option("url", url).option("driver", DRIVER).option("dbtable", "numbers").save()
+    ranges = balanced_ranges(spark, url, "numbers", '"k"', 4, driver=DRIVER)
+    read = jdbc_query_scan(spark, url, dbtable="numbers", driver=DRIVER, predicates=ranges)
+    assert 1 < read.rdd.getNumPartitions() == len(ranges) <= 4
+    assert sorted(r["id"] for r in read.collect()) == list(range(len(numbers)))
+    assert balanced_ranges(spark, url, "(SELECT * FROM numbers WHERE \"id\" < 0) no_rows", '"k"', 4, driver=DRIVER) == []
+    assert len(balanced_ranges(spark, url, "(SELECT * FROM numbers WHERE \"k\" BETWEEN 2 AND 301) few_rows", '"k"', 4, driver=DRIVER)) == 4

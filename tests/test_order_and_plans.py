@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from metalog.operators import objects as obj
 from metalog.operators import order
 from metalog.plans import export
-from metalog.sinks import jsonl
+from metalog.sinks import jsonl, runs
 from metalog.sources.extracts import Extracts, load_extracts
 
 
@@ -62,8 +62,6 @@ def test_ordered_single_file(spark, data_root):
     base = str(data_root / "odd")
     numbered = export.catalog_export_ordered_file(spark, base)
     root = spark.conf.get("spark.metalog.outputRoot") + "/catalog_export_ordered_file"
-    from metalog.sinks import runs
-
     path = runs.latest_run(spark, root)
     files = [f for f in spark.read.text(path).inputFiles()]
     assert len(files) == 1
@@ -74,6 +72,24 @@ def test_ordered_single_file(spark, data_root):
     assert lines[:-1] == [by_position[p] for p in range(1, len(by_position) + 1)]
 
 
+def test_ordered_parts_read_by_name_give_the_file_order(spark, data_root):
+    base, root = str(data_root / "sf0.001"), f"{spark.conf.get('spark.metalog.outputRoot')}/ordered-parts-check"
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # or so few rows would be one file
+    try:
+        files = sorted(export.catalog_export_ordered_parts(spark, base, root).collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(files) > 1
+    path = runs.latest_run(spark, root)
+    names = []
+    for f in files:
+        found = [json.loads(x.value)["entry"]["name"] for x in spark.read.text(f"{path}/{f.file}").collect()]
+        assert (f["items"], f.first_name, f.last_name) == (len(found), found[0], found[-1])
+        names += found
+    one = export.catalog_export_ordered_file(spark, base).orderBy("position").collect()
+    assert names == [r.name for r in one]
+
+
 def test_jsonl_round_trip_loses_nothing(spark, data_root):
     base = str(data_root / "sf0.001")
     want = Counter(r.item for r in export.export_items(spark, base).collect())
@@ -126,8 +142,6 @@ def test_item_heads_parse_back(spark, data_root):
 def test_single_database_export_rejects_unknown_source(spark, data_root):
     import pytest
 
-    from metalog.sinks import runs
-
     root = f"{runs.job_root(spark, 'unknown-source-check')}/{runs.new_run_id()}"
     with pytest.raises(ValueError):
         export.single_database_export(spark, str(data_root / "sf0.001"), source_id=-42, output_root=root)
