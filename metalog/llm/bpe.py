@@ -7,9 +7,9 @@ chain gives the lookahead after which a token is final (``merge_lookahead``).
 The encoder therefore reads a text piece by piece, emits the tokens that can no
 longer change and keeps only the rest, however long the text is.
 
-A single space between two characters that are not white space always starts a
-new word, so text is cut there where it can be, without any lookahead. Runs
-without such a space are cut at stable tokens.
+A cut is checked before it is made: encoded by itself, the rest must give the
+tokens that it has in its context. So a cut never falls where it would change how
+the text is split into words.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 import codecs
 import functools
 import json
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -71,6 +72,9 @@ class ByteBpe:
         self._engine = tiktoken.Encoding("byte-bpe", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=specials)
         self.bytes_of = {int(self._ids[rank]): token for token, rank in ranks.items()}
         self.bytes_of |= {number: text.encode() for text, number in self.special.items()}
+        self._sizes = np.zeros(max(self.bytes_of) + 1, np.int64)
+        for number, token in self.bytes_of.items():
+            self._sizes[number] = len(token)
         # A word boundary depends on three more characters (contractions), a special token on its own length.
         self.lookahead = merge_lookahead(self.merges) + max([16, *(4 * len(s) for s in self.special)])
 
@@ -81,53 +85,35 @@ class ByteBpe:
         """Codes (little-endian unsigned 32-bit) of the joined chunks, as soon as they are final."""
         rest = ""
         for chunk in chunks:
-            rest += chunk
-            cut = self._last_safe_space(rest)
-            if cut > 0:
-                yield self._codes(rest[:cut]).tobytes()
-                rest = rest[cut:]
-            elif len(rest) > 2 * self.lookahead:
-                codes, rest = self._stable(rest)
-                yield codes
-        if rest:
-            yield self._codes(rest).tobytes()
-
-    @staticmethod
-    def _last_safe_space(text: str) -> int:
-        """Start of the last single space between characters that are not white space, else 0."""
-        at = text.rfind(" ", 0, len(text) - 1)
-        while at > 0:
-            if not text[at - 1].isspace() and not text[at + 1].isspace():
-                return at
-            at = text.rfind(" ", 0, at)
-        return 0
+            codes, rest = self._stable(rest + chunk)
+            yield codes
+        yield self._codes(rest).tobytes()
 
     def _stable(self, text: str) -> tuple[bytes, str]:
         """The codes at the start of ``text`` that no further text can change, and what is left."""
-        codes, raw = self._codes(text), text.encode()
-        ends = np.cumsum([len(self.bytes_of[i]) for i in codes.tolist()])
+        raw = text.encode()
+        if len(raw) <= self.lookahead:
+            return b"", text
+        codes = self._codes(text)
+        ends = np.cumsum(self._sizes[codes])
         for i in range(int(np.searchsorted(ends, len(raw) - self.lookahead, side="right")), 0, -1):
             end = int(ends[i - 1])
-            if raw[end] & 0xC0 != 0x80 and raw[end] != 0x27:  # not inside a character, not before a contraction
-                return codes[:i].tobytes(), raw[end:].decode()
+            if raw[end] & 0xC0 != 0x80:  # not inside a character
+                rest = raw[end:].decode()
+                if np.array_equal(self._codes(rest), codes[i:]):
+                    return codes[:i].tobytes(), rest
         return b"", text
 
-    def encode(self, text: str) -> bytes:
-        """Codes of one text, packed as little-endian unsigned 32-bit integers."""
-        if len(text) <= CHUNK:
-            return self._codes(text).tobytes()
-        return b"".join(self.stream(text[i : i + CHUNK] for i in range(0, len(text), CHUNK)))
+    def encode(self, text: str) -> Iterator[bytes]:
+        """Codes of one text, piece by piece, packed as little-endian unsigned 32-bit integers."""
+        return self.stream(text[i : i + CHUNK] for i in range(0, len(text), CHUNK))
 
-    def decode(self, codes: Iterable[int]) -> Iterator[str]:
-        """Text of the codes, piece by piece; an incremental decoder holds back unfinished characters."""
+    def decode(self, pieces: Iterable[bytes]) -> Iterator[str]:
+        """Text of packed codes, piece by piece; an incremental decoder holds back unfinished characters."""
         machine = codecs.getincrementaldecoder("utf-8")("replace")
-        block: list[bytes] = []
-        for token in map(self.bytes_of.__getitem__, codes):
-            block.append(token)
-            if len(block) == CHUNK:
-                yield machine.decode(b"".join(block))
-                block.clear()
-        yield machine.decode(b"".join(block), final=True)
+        for piece in pieces:
+            yield machine.decode(b"".join(map(self.bytes_of.__getitem__, array("I", piece))))
+        yield machine.decode(b"", final=True)
 
 
 @functools.lru_cache(maxsize=2)

@@ -93,7 +93,7 @@ def pack(docs: DataFrame, key: str, text: str, vocabulary: str, capacity: int =
             place: list[tuple[int, int]] = []
             rest: list[int] = []
             for i, t in enumerate(part.column("text").to_pylist()):
-                codes = encoder.encode(t or "") + end
+                codes = b"".join(encoder.encode(t or "")) + end
                 n = len(codes) // 4
                 full = n - n % capacity
                 for at in [*range(0, full, capacity), *range(full, n, PIECE)]:

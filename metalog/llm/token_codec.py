@@ -6,10 +6,9 @@ token final and how unfinished characters are held back.
 
 from __future__ import annotations
 
-from array import array
+import hashlib
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from . import bpe
 from .columns import keyed_text, per_text
@@ -25,7 +24,7 @@ def encode(docs: DataFrame, key: str, text: str, vocabulary: str) -> DataFrame:
 
     def make():
         encoder = bpe.load(vocabulary)
-        return lambda t: (encoder.encode(t),)
+        return lambda t: (b"".join(encoder.encode(t)),)
 
     return per_text(keyed_text(docs, key, text), "ids binary", make)
 
@@ -44,19 +43,37 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1)
-                ids = array("I", row.column("ids")[0].as_py() or b"")
-                text = pa.array(["".join(decoder.decode(ids))])
+                text = pa.array(["".join(decoder.decode([row.column("ids")[0].as_py() or b""]))])
                 yield pa.RecordBatch.from_arrays([row.column("key"), row.column("ids"), text], names=["key", "ids", "decoded"])
 
     return encoded.select("key", "ids").mapInArrow(run, f"key {key}, ids binary, decoded string")
 
 
 def round_trip_digests(docs: DataFrame, key: str, text: str, vocabulary: str) -> DataFrame:
-    """Token count and digests of the ids and of the text decoded from them, one row for each document."""
-    decoded = decode(encode(docs, key, text, vocabulary), vocabulary)
-    return decoded.select(
-        F.col("key").alias(key),
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
-    )
+    """Token count and digests of the ids and of the text decoded from them, one row for each document.
+
+    Ids are hashed, decoded and forgotten as soon as they are final, so that a
+    text of any length takes no more memory than one piece of it.
+    """
+
+    def make():
+        codec = bpe.load(vocabulary)
+
+        def one(t: str) -> tuple[int, str, str]:
+            ids, decoded, size = hashlib.sha256(), hashlib.sha256(), 0
+
+            def hashed():
+                nonlocal size
+                for piece in codec.encode(t):
+                    ids.update(piece)
+                    size += len(piece)
+                    yield piece
+
+            for part in codec.decode(hashed()):
+                decoded.update(part.encode())
+            return size // 4, ids.hexdigest(), decoded.hexdigest()
+
+        return one
+
+    digests = per_text(keyed_text(docs, key, text), "n_tokens long, ids_sha256 string, decoded_sha256 string", make)
+    return digests.withColumnRenamed("key", key)

@@ -24,12 +24,7 @@ def count_tokens(docs: DataFrame, key: str, text: str, vocabulary: str, limit: i
 
     def make():
         encoder = bpe.load(vocabulary)
-
-        def one(t: str) -> tuple[int]:
-            pieces = (t[i : i + bpe.CHUNK] for i in range(0, len(t), bpe.CHUNK))
-            return (sum(len(codes) for codes in encoder.stream(pieces)) // 4,)
-
-        return one
+        return lambda t: (sum(map(len, encoder.encode(t))) // 4,)
 
     source = keyed_text(docs, key, text)
     key_type = source.schema["key"].dataType

@@ -82,6 +82,16 @@ def test_streamed_codes_do_not_depend_on_the_cuts(vocabulary, tokenizer):
         assert np.frombuffer(codes, "<u4").tolist() == _ids(tokenizer, text)
 
 
+@pytest.mark.parametrize("part", ["a", "'", "'s", "!'ll ", " ", "\n\n ", "😀", "中文", " the ing", "<|endoftext|>", "it's 12 o'clock\t  "])
+def test_long_texts_leave_the_encoder_in_pieces(vocabulary, tokenizer, part):
+    codec = bpe.load(vocabulary)
+    text = part * (150_000 // len(part)) + "end"
+    pieces = list(codec.encode(text))
+    assert np.frombuffer(b"".join(pieces), "<u4").tolist() == _ids(tokenizer, text)
+    assert "".join(codec.decode(pieces)) == text
+    assert len(pieces) == 4 and len(pieces[-1]) <= 8 * codec.lookahead  # the rest that is kept stays short
+
+
 def test_packing_places_every_id_once(docs, texts, vocabulary, tokenizer):
     pieces = packing.pack(docs, "doc_id", "text", vocabulary, capacity=1024).collect()
     sequences: dict[int, list] = {}
