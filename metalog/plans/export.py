@@ -98,11 +98,12 @@ def export_per_entry_group(
 
     One distributed write partitions the items by target; each folder
     ``target_project=../target_location=../entry_group=..`` holds only the
-    items of that group.
+    items of that group. Items are gathered by target first, so that a task
+    writes few files; Spark splits a target that is too large for one task.
     """
     root = output_root or runs.job_root(spark, "export_per_entry_group")
     items = obj.export_rows(load_extracts(spark, base_dir), profile)
-    out = items.select(F.col("item").alias("value"), *obj.TARGET)
+    out = items.select(F.col("item").alias("value"), *obj.TARGET).hint("rebalance", *obj.TARGET)
     run_id = runs.new_run_id()
     path = runs.run_path(root, run_id)
     out.write.mode("errorifexists").partitionBy(*obj.TARGET).option("lineSep", "\n").text(path)
