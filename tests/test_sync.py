@@ -107,6 +107,13 @@ def test_values_are_compared_exactly(spark):
     assert [(r.a[:50], r.b[:50]) for r in found if r.found != r.same] == []
 
 
+def test_new_items_are_built_once(spark):
+    synced, _ = run_sync(spark, stored_lines(spark, [r.item for r in incoming_items(spark).collect()]))
+    plan = sync.new_catalog(synced)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
+    assert filters and not [f for f in filters if "map_concat" in f or "regexp_replace" in f]
+
+
 def test_second_sync_changes_nothing(spark):
     items = [r.item for r in incoming_items(spark).collect()]
     synced, _ = run_sync(spark, stored_lines(spark, items))
