@@ -148,3 +148,13 @@ def test_repeated_incoming_name_is_a_conflict(spark):
     synced = sync.sync_entries(incoming, load_snapshot(empty).items, SCOPE)
     actions = {r.name: r.action for r in synced.collect()}
     assert actions[G + "/entries/h/databases/d/database_schemas/a!b"] == "CONFLICT"
+
+
+def test_exported_aspects_are_written_as_stored_ones_without_parsing(spark):
+    # made-up names with characters that JSON escapes, and a text that looks like a null member
+    fields = [("a\"b\\\n\u2028é😀/", "NULLABLE", None, "OTHER"), ('x":null,"y', None, "text", "STRING")]
+    rows = [({"fields": fields},), ({},), ({"z": fields, "fields": []},), ({"fields": None},)]
+    aspects = spark.createDataFrame([(("k", data[0]),) for data in rows] + [(None,)], f"aspect {model.ASPECT.simpleString()}")
+    texts = aspects.select(sync.canonical_aspect(F.col("aspect")).alias("fast"), sync.canonical(F.to_json("aspect")).alias("parsed")).collect()
+    assert [r.fast for r in texts] == [r.parsed for r in texts]
+    assert texts[0].fast and texts[-1].fast is None
