@@ -192,36 +192,36 @@ def _field_changes(spark: SparkSession, base_dir: str) -> DataFrame:
             model.FIELDS.simpleString(),
         ).alias("fields"),
     )
-    both = inc.select("name", "source_id", "fields").join(st.withColumnRenamed("fields", "old"), "name")
-
-    def per_field(col: str, side: str) -> DataFrame:
-        exploded = both.select("name", "source_id", F.explode_outer(col).alias("f")).where(F.col("f").isNotNull())
-        return exploded.groupBy("name", "source_id", F.col("f.name").alias("field")).agg(
-            F.count(F.lit(1)).alias(f"{side}_n"),
-            F.first("f.mode").alias(f"{side}_mode"),
-            F.first("f.dataType").alias(f"{side}_data_type"),
-            F.first("f.metadataType").alias(f"{side}_metadata_type"),
-        )
-
-    new = per_field("fields", "new")
-    old = per_field("old", "old")
-    j = new.join(old, ["name", "source_id", "field"], "full_outer")
-    ambiguous = (F.coalesce(F.col("new_n"), F.lit(0)) > 1) | (F.coalesce(F.col("old_n"), F.lit(0)) > 1)
-    differs = ~(
-        F.col("new_mode").eqNullSafe(F.col("old_mode"))
-        & F.col("new_data_type").eqNullSafe(F.col("old_data_type"))
-        & F.col("new_metadata_type").eqNullSafe(F.col("old_metadata_type"))
-    )
+    return changed_fields(inc.select("name", "source_id", "fields").join(st.withColumnRenamed("fields", "old"), "name"))
+
+
+def changed_fields(relations: DataFrame) -> DataFrame:
+    """The fields in which each row's list ``fields`` differs from ``old``, and those that either list repeats.
+
+    A relation has few fields, so its lists are compared where they are: only changes become rows.
+    """
+    named = lambda fields, name: F.filter(fields, lambda f: f["name"].eqNullSafe(name))
+    listed = lambda c: F.filter(F.coalesce(c, F.array().cast(model.FIELDS)), lambda f: f.isNotNull())
+    repeats = F.size(F.array_distinct(F.transform("fields", lambda f: f["name"]))) < F.size("fields")
+    unlike = relations.where(~F.col("fields").eqNullSafe(F.col("old")) | repeats)
+    rows = unlike.select("name", "source_id", listed(F.col("fields")).alias("new"), listed(F.col("old")).alias("old"))
+    names = F.array_distinct(F.transform(F.concat("new", "old"), lambda f: f["name"]))
+    found = F.transform(names, lambda n: F.struct(n.alias("field"), named(F.col("new"), n).alias("new"), named(F.col("old"), n).alias("old")))
+    each = rows.select("name", "source_id", F.explode(found).alias("f")).select("name", "source_id", "f.*")
+    new, old = F.get("new", F.lit(0)), F.get("old", F.lit(0))
+    differs = ~(new["mode"].eqNullSafe(old["mode"]) & new["dataType"].eqNullSafe(old["dataType"]) & new["metadataType"].eqNullSafe(old["metadataType"]))
     change = (
-        F.when(ambiguous, F.lit("ambiguous"))
-        .when(F.col("old_n").isNull(), F.lit("added"))
-        .when(F.col("new_n").isNull(), F.lit("removed"))
+        F.when((F.size("new") > 1) | (F.size("old") > 1), F.lit("ambiguous"))
+        .when(F.size("old") == 0, F.lit("added"))
+        .when(F.size("new") == 0, F.lit("removed"))
         .when(differs, F.lit("changed"))
     )
-    return j.select(
-        "name", "source_id", "field", change.alias("change"),
-        "old_mode", "new_mode", "old_data_type", "new_data_type",
-    ).where(F.col("change").isNotNull())
+    sure = lambda value: F.when(F.col("change") != "ambiguous", value)
+    return each.select("*", change.alias("change")).where(F.col("change").isNotNull()).select(
+        "name", "source_id", "field", "change",
+        sure(old["mode"]).alias("old_mode"), sure(new["mode"]).alias("new_mode"),
+        sure(old["dataType"]).alias("old_data_type"), sure(new["dataType"]).alias("new_data_type"),
+    )
 
 
 def scope_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+from metalog import model
 from metalog.plans import sync
 
 
@@ -48,3 +49,24 @@ def test_schema_drift_lists_relations_of_one_side(spark, data_root):
     rows = sync.schema_drift_summary(spark, base).collect()
     assert len({r.source_id for r in rows}) == len(rows)
     assert sum(r.relations_added for r in rows) > 0 and sum(r.relations_removed for r in rows) > 0
+
+
+def test_changed_fields_are_found_without_gathering_fields(spark):
+    f = lambda name, kind="text", mode="NULLABLE": (name, mode, kind, "STRING")
+    rows = [
+        ("same", 1, [f("a"), f("b")], [f("a"), f("b")]),
+        ("moved", 1, [f("a"), f("b")], [f("b"), f("a")]),
+        ("differs", 1, [f("a", "int"), f("new")], [f("a"), f("old"), None]),
+        ("repeats", 1, [f("a"), f("a"), f("b")], [f("a"), f("a"), f("b")]),
+        ("unknown", 1, [f("a")], None),
+    ]
+    fields = model.FIELDS.simpleString()
+    found = sync.changed_fields(spark.createDataFrame(rows, f"name string, source_id bigint, fields {fields}, old {fields}"))
+    assert {tuple(r)[:1] + tuple(r)[2:] for r in found.collect()} == {
+        ("differs", "a", "changed", "NULLABLE", "NULLABLE", "text", "int"),
+        ("differs", "new", "added", None, "NULLABLE", None, "text"),
+        ("differs", "old", "removed", "NULLABLE", None, "text", None),
+        ("repeats", "a", "ambiguous", None, None, None, None),
+        ("unknown", "a", "added", None, "NULLABLE", None, "text"),
+    }
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
