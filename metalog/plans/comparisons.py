@@ -26,11 +26,15 @@ def database_drift(ext: Extracts) -> DataFrame:
     known = ext.sources.join(ext.schemata.select("source_id").distinct(), "source_id", "left_semi")
     copies = known.groupBy("database").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
     relations = join_dimension(obj.catalog_objects(ext, kinds=("table", "view")), copies, "database", small=ext.fits_broadcast("sources"))
-    relations = runs.materialize(relations.select(*RELATION, "copies", "source_id", "fields"), "same-name-relations")
-    held = relations.groupBy(*RELATION, "copies").agg(F.array_sort(F.collect_set("source_id")).alias("held_by"))
+    digest = F.md5(F.to_json("fields").cast("binary"))
+    relations = runs.materialize(relations.select(*RELATION, "copies", "source_id", "fields", digest.alias("digest")), "same-name-relations")
+    held = relations.groupBy(*RELATION, "copies").agg(
+        F.array_sort(F.collect_set("source_id")).alias("held_by"), (F.min("digest") < F.max("digest")).alias("unlike")
+    )
 
-    shared = held.where(F.size("held_by") > 1).select(*RELATION, F.size("held_by").alias("holders"))
-    fields = relations.select(*RELATION, "source_id", F.explode("fields").alias("f"))
+    # Only relations whose field lists are not all alike can disagree on a field.
+    shared = held.where(F.col("unlike") & (F.size("held_by") > 1)).select(*RELATION, F.size("held_by").alias("holders"))
+    fields = relations.join(shared, RELATION, "left_semi").select(*RELATION, "source_id", F.explode("fields").alias("f"))
     definition = F.struct("f.mode", "f.dataType", "f.metadataType")
     one_side = fields.groupBy(*RELATION, "source_id", F.col("f.name").alias("field")).agg(F.array_sort(F.collect_set(definition)).alias("d"))
     sides = one_side.groupBy(*RELATION, "field").agg(F.count(F.lit(1)).alias("n"), F.min("d").alias("least"), F.max("d").alias("most"))
