@@ -63,11 +63,14 @@ def stream_extract_validation(
     def process(batch: DataFrame, epoch_id: int) -> None:
         # The micro-batch is read several times (appends, touched keys); keep it for the call.
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        parts = landing.split_envelope(batch)
+        # So are its keys, which would otherwise be gathered from all its rows each time.
+        touched = landing.touched_relations(parts).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            parts = landing.split_envelope(batch)
             landing.append_rows(parts, state_root, epoch_id)
-            refresh_quarantine(spark, state_root, sources, landing.touched_relations(parts), epoch_id)
+            refresh_quarantine(spark, state_root, sources, touched, epoch_id)
         finally:
+            touched.unpersist()
             batch.unpersist()
 
     writer = (
