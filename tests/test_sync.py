@@ -114,6 +114,26 @@ def test_new_items_are_built_once(spark):
     assert filters and not [f for f in filters if "map_concat" in f or "regexp_replace" in f]
 
 
+def test_a_delta_compares_entries_once(spark):
+    synced, _ = run_sync(spark, stored_lines(spark, [r.item for r in incoming_items(spark).collect()]))
+    plan = sync.delta(synced)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
+    assert filters and not [f for f in filters if "regexp_replace" in f]
+
+
+def test_merged_text_equals_the_merged_aspects(spark):
+    rows = incoming_items(spark)
+    items = [r.item for r in rows.collect()]
+    as_exported = [("/import/part-1.jsonl", 1, items[-1])]  # one line keeps the exported text, the others are spaced
+    lines = stored_lines(spark, items).where(~F.col("value").contains(json.loads(items[-1])["entry"]["name"] + '"'))
+    stored = load_snapshot(lines.union(spark.createDataFrame(as_exported, model.CATALOG_SNAPSHOT))).items
+    incoming = sync.check_scope(rows, SCOPE).where("in_scope").select("name", "entry", "aspect_keys")
+    merged = sync.with_merge(sync.sync_entries(incoming, stored, SCOPE))
+    found = merged.selectExpr("name", "whole", "merged_text", "to_json(merged) AS text", "merged_keys").collect()
+    assert {r.whole for r in found} == {True, False}
+    assert [r.name for r in found if r.merged_text != r.text or r.merged_keys != sorted(json.loads(r.text))] == []
+
+
 def test_second_sync_changes_nothing(spark):
     items = [r.item for r in incoming_items(spark).collect()]
     synced, _ = run_sync(spark, stored_lines(spark, items))
