@@ -68,7 +68,7 @@ def sync_entries_full(spark: SparkSession, base_dir: str, scope_id: int = 1) ->
 def sync_aspects_incremental(spark: SparkSession, base_dir: str, scope_id: int = 1) -> DataFrame:
     """Merged aspects of every created, updated or unchanged entry."""
     merged = sync.with_merge(_synced(spark, base_dir, scope_id))
-    return merged.select("name", F.to_json("merged").alias("aspects"), F.col("merged_keys").alias("aspect_keys"))
+    return merged.select("name", F.col("merged_text").alias("aspects"), F.col("merged_keys").alias("aspect_keys"))
 
 
 def sync_action_summary(spark: SparkSession, base_dir: str, scope_id: int = 1) -> DataFrame:
