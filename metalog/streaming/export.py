@@ -114,19 +114,15 @@ def stream_catalog_export(
     committed batch.
     """
     def process(batch: DataFrame, epoch_id: int) -> None:
-        # The micro-batch is read several times (appends, touched keys); keep it for the call.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        parts = landing.split_envelope(batch)
-        # So are the few keys, which would otherwise be gathered from all its rows each time.
-        touched = landing.touched_schemas(parts).persist(StorageLevel.MEMORY_AND_DISK)
+        stored = landing.append_batch(batch, state_root, epoch_id)
+        # The few keys would otherwise be gathered from all the batch's rows each time.
+        touched = landing.touched_schemas(stored).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            landing.append_rows(parts, state_root, epoch_id)
             changed = refresh_export(spark, state_root, sources, touched, epoch_id, profile)
             if on_batch is not None:
                 on_batch(changed, epoch_id)
         finally:
             touched.unpersist()
-            batch.unpersist()
 
     writer = (
         landing.read_landing(spark, landing_dir, max_files_per_trigger)

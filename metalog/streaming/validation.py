@@ -61,17 +61,13 @@ def stream_extract_validation(
     """Start the streaming validation; progress lives in ``checkpoint_dir``."""
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        # The micro-batch is read several times (appends, touched keys); keep it for the call.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        parts = landing.split_envelope(batch)
-        # So are its keys, which would otherwise be gathered from all its rows each time.
-        touched = landing.touched_relations(parts).persist(StorageLevel.MEMORY_AND_DISK)
+        stored = landing.append_batch(batch, state_root, epoch_id)
+        # The few keys would otherwise be gathered from all the batch's rows each time.
+        touched = landing.touched_relations(landing.split_envelope(stored)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            landing.append_rows(parts, state_root, epoch_id)
             refresh_quarantine(spark, state_root, sources, touched, epoch_id)
         finally:
             touched.unpersist()
-            batch.unpersist()
 
     writer = (
         landing.read_landing(spark, landing_dir, max_files_per_trigger)

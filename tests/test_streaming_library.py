@@ -50,3 +50,25 @@ def test_a_replayed_batch_gives_each_verdict_once(spark):
     assert len(once) == orphans.count() and set(once.values()) == {1}
     validation.refresh_quarantine(spark, state, ext.sources, touched, 0)  # stopped before the stream's own commit
     assert quarantined() == once
+
+
+def test_a_batch_is_read_once(spark):
+    """Its source may be slow or large; what else is asked about the batch comes from the stored rows."""
+    ext = shop(spark)
+    state = f"{runs.job_root(spark, 'read-once-check')}/{runs.new_run_id()}/state"
+    batch = landed.envelope({"info_schemata": ext.schemata, "info_tables": ext.tables, "info_columns": ext.columns})
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for part in rows:
+            read.add(part.num_rows)
+            yield part
+
+    source = batch.mapInArrow(counted, batch.schema)
+    touched = landed.touched_schemas(landed.append_batch(source, state, 0))
+    stream_export.refresh_export(spark, state, ext.sources, touched, 0)
+    again = landed.touched_schemas(landed.append_batch(source, state, 0))  # a replay finds the same keys
+    assert Counter(again.collect()) == Counter(landed.touched_schemas(batch).collect())
+    assert read.value == batch.count()
+    got = Counter(r.item for r in stream_export.current_export(spark, state).collect())
+    assert got == Counter(r.item for r in obj.export_rows(ext).select("item").collect())
