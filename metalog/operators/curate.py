@@ -13,6 +13,9 @@ version stays readable until the new one is published.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,17 +29,35 @@ CURATED_KEYS = {
 }
 
 
+def count_landings(landed: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows with ``n`` copies per landing time, counted within each Arrow batch and so without a shuffle.
+
+    A row may come back from many batches. What matters is that one landed very often no longer
+    stands there once for each copy.
+    """
+    columns = [*keys, "landed_at"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(columns, use_threads=False).aggregate([([], "count_all")])
+            yield from groups.select([*columns, "count_all"]).rename_columns([*columns, "n"]).to_batches()
+
+    rows = landed.select(*columns)
+    return rows.mapInArrow(count, ", ".join(f"{c} {t}" for c, t in rows.dtypes) + ", n bigint")
+
+
 def merge_landed(current: DataFrame | None, landed: DataFrame, keys: list[str]) -> DataFrame:
     """Upsert ``landed`` rows into the curated table ``current`` (None before the first merge).
 
     Where both sides know a landing time of a row, the larger number of copies holds.
     """
-    # Copies landing at the same instant collapse map-side before any shuffle.
-    counts = landed.groupBy(*keys, "landed_at").agg(F.count(F.lit(1)).alias("n"))
+    counts = count_landings(landed, keys).withColumn("known", F.lit(None).cast("bigint"))
     if current is not None:
-        known = current.select(*keys, F.explode("landings").alias("_l")).select(*keys, "_l.landed_at", "_l.n")
-        counts = counts.unionByName(known).groupBy(*keys, "landed_at").agg(F.max("n").alias("n"))
-    return counts.groupBy(*keys).agg(
+        known = current.select(*keys, F.explode("landings").alias("_l"))
+        counts = counts.unionByName(known.select(*keys, "_l.landed_at", F.lit(None).cast("bigint").alias("n"), F.col("_l.n").alias("known")))
+    # Placed by row value once, the rows serve both groupings: by landing time, then as a whole.
+    per_time = counts.repartition(*keys).groupBy(*keys, "landed_at").agg(F.greatest(F.sum("n"), F.max("known")).alias("n"))
+    return per_time.groupBy(*keys).agg(
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
         F.sum("n").cast("bigint").alias("copies"),

@@ -6,7 +6,7 @@ import datetime as dt
 
 import oracle
 from metalog import model
-from metalog.operators.curate import CURATED_KEYS, merge_landed
+from metalog.operators.curate import CURATED_KEYS, count_landings, merge_landed
 from metalog.plans import reports
 from metalog.sinks import runs
 
@@ -38,3 +38,17 @@ def test_late_retry_adds_copies_and_overlap_does_not(spark):
     assert row.copies == 2
     assert row.first_landed_at == t0 + dt.timedelta(minutes=5)
     assert row.last_landed_at == t0 + dt.timedelta(hours=9)
+
+
+def test_landed_rows_are_shuffled_once_and_without_their_copies(spark):
+    t0 = dt.datetime(2026, 12, 1, 1, 0)
+    keys = CURATED_KEYS["info_schemata"]
+    # made-up schema rows: one landed 3,000 times at two instants, one once
+    many = [(1, "public", None, t0, t0 + dt.timedelta(minutes=i % 2)) for i in range(3000)]
+    landed = spark.createDataFrame([*many, (1, "sales", None, t0, t0)], model.INFO_SCHEMATA).coalesce(1)
+    assert count_landings(landed, keys).count() == 3
+    merged = merge_landed(None, landed, keys)
+    found = {r.schema_name: (r.copies, [n for _, n in r.landings]) for r in merged.collect()}
+    assert found == {"public": (3000, [1500, 1500]), "sales": (1, [1])}
+    plan = merge_landed(None, landed, keys)._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("Exchange hashpartitioning") == 1
