@@ -70,3 +70,20 @@ def test_changed_fields_are_found_without_gathering_fields(spark):
         ("unknown", "a", "added", None, "NULLABLE", None, "text"),
     }
     assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_lists_that_differ_are_brought_together(spark):
+    f = lambda name, kind="text": (name, "NULLABLE", kind, "STRING")
+    fields = model.FIELDS.simpleString()
+    exported = [
+        ("same", 1, [f("a")]), ("differs", 1, [f("a", "int")]), ("repeats", 1, [f("a"), f("a")]), ("none", 1, [f("a")]),
+        ("new", 1, [f("a")]), ("twice", 1, [f("a")]), ("twice", 2, [f("b")]), ("copied", 1, [f("b")]),
+    ]
+    stored = [
+        ("same", [f("a")]), ("differs", [f("a")]), ("repeats", [f("a"), f("a")]), ("none", None),
+        ("old", [f("a")]), ("twice", [f("c")]), ("copied", [f("a")]), ("copied", [f("a")]),
+    ]
+    found = sync.unlike_relations(
+        spark.createDataFrame(exported, f"name string, source_id bigint, fields {fields}"), spark.createDataFrame(stored, f"name string, old {fields}")
+    )
+    assert sorted(r.name for r in found.collect()) == ["differs", "none", "repeats"]
